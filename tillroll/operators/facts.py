@@ -75,8 +75,31 @@ def lines_to_fact(lines: DataFrame) -> DataFrame:
 
 
 def build_fact(orders: DataFrame) -> DataFrame:
-    """The whole raw-orders-to-fact transform."""
-    return lines_to_fact(order_lines(orders))
+    """The whole raw-orders-to-fact transform.
+
+    The order time is parsed once per order, before ``items`` is unnested,
+    so a bulk order of 200 lines costs one parse, not 200.
+    """
+    dated = orders.select(
+        "order_id",
+        "store_id",
+        "batch_id",
+        "items",
+        date_key(order_date(order_time("order_timestamp"))).alias("date_id"),
+    )
+    return (
+        dated.select("order_id", "store_id", "date_id", "batch_id", F.inline("items"))
+        .where(valid_quantity("quantity") & valid_price("unit_price"))
+        .select(
+            "order_id",
+            "store_id",
+            "product_id",
+            "date_id",
+            "batch_id",
+            "quantity",
+            line_amount("quantity", "unit_price").alias("order_amount"),
+        )
+    )
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
