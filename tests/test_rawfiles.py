@@ -91,3 +91,14 @@ def test_bronze_landing_keeps_latest_and_is_rerunnable(spark):
     rawfiles.land_files(spark, again, bronze)
     got = {r.file_name: (r.batch_id, r.landed_at, r.body) for r in rawfiles.read_bronze(spark, bronze).collect()}
     assert got == {"f1": (20260105, t2, "[]"), "f2": (20260105, t1, "[]"), "g1": (20260106, t1, "[]\n")}
+
+
+def test_day_files_read_from_disk(spark, tmp_path):
+    # Made-up day files written to a scratch folder.
+    (tmp_path / "orders_20260105_001.json").write_text('[{"order_id": "O1", "items": [{"product_id": "P1", "quantity": 1, "unit_price": 2}]}]')
+    (tmp_path / "orders_20260105_002.json").write_text('[{"order_id": "O2", "items": [{"product_id": "P1", "quantity": 1.5, "unit_price": 2}]}]')
+    files = rawfiles.read_day_files(spark, str(tmp_path))
+    parsed = rawfiles.parse_files(rawfiles.latest_landings(files))
+    status = {r.file_name: (r.batch_id, r.status) for r in parsed.collect()}
+    assert status == {"orders_20260105_001.json": (20260105, "accepted"), "orders_20260105_002.json": (20260105, "rejected")}
+    assert [r.order_id for r in rawfiles.accepted_orders(parsed).collect()] == ["O1"]

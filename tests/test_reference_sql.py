@@ -27,6 +27,7 @@ JOBS = {
     "join_product": quality.join_product,
     "join_product_store": quality.join_product_store,
     "join_calendar": quality.join_calendar,
+    "calendar_dimension": quality.calendar_dimension,
     "integrity_conforming": quality.integrity_conforming,
     "integrity_orphans": quality.integrity_orphans,
     "fact_dedup": quality.fact_dedup,

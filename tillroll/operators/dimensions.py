@@ -101,11 +101,13 @@ def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 
     Its size is fixed by the two dates, so it is always safe to broadcast.
     """
-    days = spark.range(1).select(
-        F.explode(
-            F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
-        ).alias("date")
-    )
+    bounds = spark.range(1).select(F.lit(start).alias("lo"), F.lit(end).alias("hi"))
+    return calendar_between(bounds)
+
+
+def calendar_between(bounds: DataFrame) -> DataFrame:
+    """The calendar from ``lo`` to ``hi`` of a one-row DataFrame of dates (empty when null)."""
+    days = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
     return days.select(
         date_key("date").alias("date_id"),
         "date",

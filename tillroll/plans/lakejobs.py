@@ -146,9 +146,14 @@ def upsert_batches(spark: SparkSession, table: str, orders: DataFrame) -> None:
     """
     incoming = build_fact(orders)
     if storage.path_exists(spark, table):
-        days = incoming.select(F.col("date_id").alias("day")).distinct()
-        held = lk.read_fact(spark, table)
-        held = held.join(F.broadcast(days), held["date_id"].eqNullSafe(days["day"]), "left_semi")
+        # The touched days are partition values (bounded by the calendar), so
+        # they are listed on the driver and only their partitions are read.
+        days = [r.date_id for r in incoming.select("date_id").distinct().collect()]
+        known = [d for d in days if d is not None]
+        touched = F.col("date_id").isin(known) if known else F.lit(False)
+        if None in days:
+            touched = touched | F.col("date_id").isNull()
+        held = lk.read_fact(spark, table).where(touched)
         incoming = held.unionByName(incoming)
     merged = storage.cut_lineage(spark, quality.deduplicate(incoming).select(*schemas.FACT_COLUMNS))
     (

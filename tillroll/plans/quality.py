@@ -36,6 +36,17 @@ def join_product_store(spark: SparkSession, source: str) -> DataFrame:
     return dimensions.with_store(join_product(spark, source), tables.stores(spark, source))
 
 
+def calendar_dimension(spark: SparkSession, source: str) -> DataFrame:
+    """The calendar table over the order days of the feed, from its first to its last day."""
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.dates import key_date
+
+    days = feed_fact(spark, source).where(F.col("date_id").isNotNull())
+    bounds = days.agg(F.min(key_date("date_id")).alias("lo"), F.max(key_date("date_id")).alias("hi"))
+    return dimensions.calendar_between(bounds)
+
+
 def join_calendar(spark: SparkSession, source: str) -> DataFrame:
     import datetime as dt
 

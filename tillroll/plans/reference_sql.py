@@ -525,3 +525,15 @@ REFERENCE_SQL = {
     "mart_reconciliation": MART_RECONCILIATION_SQL,
     "bronze_landing": BRONZE_LANDING_SQL,
 }
+
+CALENDAR_DIMENSION_SQL = _with(
+    """SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS date, CAST(day(d) AS INTEGER) AS day,
+           CAST(strftime(d, '%U') AS INTEGER) AS week, CAST(month(d) AS INTEGER) AS month,
+           'Q' || quarter(d) AS quarter, CAST(year(d) AS INTEGER) AS year,
+           CASE WHEN dayofweek(d) IN (0, 6) THEN 'Yes' ELSE 'No' END AS is_weekend
+    FROM (SELECT unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS d
+          FROM (SELECT strptime(CAST(min(date_id) AS VARCHAR), '%Y%m%d')::DATE AS lo,
+                       strptime(CAST(max(date_id) AS VARCHAR), '%Y%m%d')::DATE AS hi FROM dated))"""
+)
+
+REFERENCE_SQL["calendar_dimension"] = CALENDAR_DIMENSION_SQL

@@ -118,3 +118,25 @@ def land_files(spark: SparkSession, landings: DataFrame, bronze: str) -> None:
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return spark.read.schema(ORDER_FILES).parquet(bronze).select("batch_id", "file_name", "landed_at", "body")
+
+
+def read_day_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw day files on disk as landings: one row per file, its whole text as ``body``.
+
+    Reads any number of files in one scan (``wholetext``), so files spread
+    over executors; ``batch_id`` comes from the ``orders_<yyyyMMdd>_...``
+    file name and ``landed_at`` from the file's modification time. The result
+    feeds ``parse_files`` exactly like landed rows.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    batch = F.regexp_extract("file_name", r"^orders_(\d{8})", 1)
+    return files.select(
+        "file_name",
+        F.when(batch != "", batch.cast("int")).alias("batch_id"),
+        "landed_at",
+        "body",
+    )

@@ -122,13 +122,16 @@ def start_windowed_revenue(
     lines = dated_fact(build_fact(feed_stream(spark, landing))).withColumn(
         "lag", days_between_keys("batch_id", "date_id")
     )
+    # Event time is the order day, clamped to the landing day, so an order
+    # dated in the future cannot push the watermark past days still open.
+    order_day = F.to_timestamp(F.col("date_id").cast("string"), "yyyyMMdd")
+    landing_day = F.to_timestamp(F.col("batch_id").cast("string"), "yyyyMMdd")
     on_time = (
         lines.where(F.col("lag") <= allowance_days)
-        .withColumn("order_day", F.to_timestamp(F.col("date_id").cast("string"), "yyyyMMdd"))
-        .withWatermark("order_day", f"{allowance_days} days")
-        .groupBy("order_day", "date_id", "store_id")
+        .withColumn("event_day", F.least(order_day, landing_day))
+        .withWatermark("event_day", f"{allowance_days} days")
+        .groupBy("event_day", "date_id", "store_id")
         .agg(F.sum("order_amount").alias("revenue"))
-        .drop("order_day")
     )
     late = lines.where(F.col("lag") > allowance_days).select("date_id", "store_id", "order_amount")
 
@@ -156,7 +159,11 @@ def windowed_revenue(spark: SparkSession, table: str) -> DataFrame:
     on_time = storage.path_exists(spark, f"{table}/on_time")
     late_present = storage.path_exists(spark, f"{table}/late")
     kept = (
-        spark.read.parquet(f"{table}/on_time").groupBy(*keys).agg(F.max_by("revenue", "epoch").alias("revenue"))
+        spark.read.parquet(f"{table}/on_time")
+        .groupBy("event_day", *keys)
+        .agg(F.max_by("revenue", "epoch").alias("revenue"))
+        .groupBy(*keys)
+        .agg(F.sum("revenue").alias("revenue"))
         if on_time
         else spark.createDataFrame([], "date_id int, store_id string, revenue bigint")
     )
