@@ -102,3 +102,23 @@ def test_day_files_read_from_disk(spark, tmp_path):
     status = {r.file_name: (r.batch_id, r.status) for r in parsed.collect()}
     assert status == {"orders_20260105_001.json": (20260105, "accepted"), "orders_20260105_002.json": (20260105, "rejected")}
     assert [r.order_id for r in rawfiles.accepted_orders(parsed).collect()] == ["O1"]
+
+
+def test_landing_file_report_matches_python_json(spark):
+    source = data_dir("sf0.01")
+    landings = spark.read.parquet(f"{source}/order_files.parquet")
+    rows = landings.collect()
+    latest, count = {}, {}
+    for r in rows:
+        count[r.file_name] = count.get(r.file_name, 0) + 1
+        if r.file_name not in latest or r.landed_at > latest[r.file_name].landed_at:
+            latest[r.file_name] = r
+    expected = []
+    for name, r in latest.items():
+        doc = _python_parse(r.body)
+        orders = len(doc) if doc is not None else 0
+        lines = sum(len(o.get("items") or []) for o in doc) if doc is not None else 0
+        status = "accepted" if doc is not None else "rejected"
+        expected.append((name, r.batch_id, count[name], status, orders, lines))
+    got = [tuple(r) for r in rawfiles.file_report(landings).collect()]
+    assert_same_rows(got, expected, "landing report")
