@@ -94,8 +94,22 @@ def load_batches(
     export: bool = True,
 ) -> set[int]:
     """Load the landing batches present in ``orders`` (feed rows); returns the days refreshed."""
-    fact = facts.build_fact(orders)
     batches = sorted(r.batch_id for r in orders.select("batch_id").distinct().collect())
+    return load_batches_of(spark, lake, orders, batches, products, stores, export)
+
+
+def load_batches_of(
+    spark: SparkSession,
+    lake: lk.Lake,
+    orders: DataFrame,
+    batches: list[int],
+    products: DataFrame,
+    stores: DataFrame,
+    export: bool = True,
+) -> set[int]:
+    """Load exactly ``batches`` from ``orders``; a batch with no rows left empties its partitions."""
+    orders = orders.where(F.col("batch_id").isin(list(batches)))
+    fact = facts.build_fact(orders)
     before = lk.partition_pairs(spark, lake.fact, batches)
     now = {(r.date_id, r.batch_id) for r in fact.select("date_id", "batch_id").distinct().collect()}
     if now:
