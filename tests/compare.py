@@ -47,5 +47,5 @@ def assert_same_rows(left, right, context=""):
     only_right = [str(r)[:300] for r in list((rc - lc).elements())[:5]]
     raise AssertionError(
         f"{context}: {len(left)} vs {len(right)} rows differ\n"
-        f"  only in Spark: {only_left}\n  only in reference: {only_right}"
+        f"  only in Spark: {only_left}\n  only in expected: {only_right}"
     )

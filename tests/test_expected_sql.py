@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL, on two table sets."""
+"""Every job with expected-result SQL returns the same rows as that SQL, on two table sets."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir
 from tillroll.plans import analytics, core, lakejobs, marts, quality, raw
-from tillroll.plans.reference_sql import REFERENCE_SQL
+from tillroll.plans.expected_sql import EXPECTED_SQL
 
 JOBS = {
     "order_lines": core.order_lines,
@@ -78,21 +78,21 @@ HEAVY = {
 def _check(spark, oracle, name, job, folder):
     source = data_dir(folder)
     df = job(spark, source)
-    names, expected = duck_rows(oracle(source), REFERENCE_SQL[name])
+    names, expected = duck_rows(oracle(source), EXPECTED_SQL[name])
     assert df.columns == names, f"{name}: columns {df.columns} != {names}"
     assert_same_rows(spark_rows(df), expected, f"{name} on {folder}")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference(spark, oracle, name, folder):
+def test_job_matches_expected_sql(spark, oracle, name, folder):
     _check(spark, oracle, name, JOBS[name], folder)
 
 
 @pytest.mark.parametrize("name", sorted(SMALL_ONLY))
-def test_lake_loads_match_reference(spark, oracle, name):
+def test_lake_loads_match_expected_sql(spark, oracle, name):
     _check(spark, oracle, name, HEAVY[name], "sf0.001")
 
 
 def test_every_statement_has_a_job():
-    assert set(REFERENCE_SQL) == set(JOBS) | SMALL_ONLY
+    assert set(EXPECTED_SQL) == set(JOBS) | SMALL_ONLY

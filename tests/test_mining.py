@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, canon
 from tests.conftest import data_dir
 from tillroll.operators import baskets, forecasting, marts
 from tillroll.plans import mining
-from tillroll.plans.reference_sql import _with
+from tillroll.plans.expected_sql import _with
 
 BASKETS_SQL = _with(
     """SELECT order_id, list_sort(list(DISTINCT product_id)) AS items FROM timed

@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) that states what each job returns.
+r"""Expected-result SQL (DuckDB dialect) that states what each job returns.
 
 The tests run every statement over the source tables, registered as views
 under their own names (order_feed, order_files, products, stores,
@@ -468,7 +468,7 @@ SELECT batch_id, file_name, landed_at, body FROM (
 ) WHERE rn = 1"""
 
 # Every statement above, by the name of the job it describes.
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "order_lines": ORDER_LINES_SQL,
     "order_dates": ORDER_DATES_SQL,
     "valid_quantity": VALID_QUANTITY_SQL,
@@ -536,4 +536,4 @@ CALENDAR_DIMENSION_SQL = _with(
                        strptime(CAST(max(date_id) AS VARCHAR), '%Y%m%d')::DATE AS hi FROM dated))"""
 )
 
-REFERENCE_SQL["calendar_dimension"] = CALENDAR_DIMENSION_SQL
+EXPECTED_SQL["calendar_dimension"] = CALENDAR_DIMENSION_SQL
