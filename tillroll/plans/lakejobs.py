@@ -107,8 +107,9 @@ def partition_reprocess(spark: SparkSession, source: str) -> DataFrame:
     lake = _new_lake(spark, "reprocess")
     feed = tables.order_feed(spark, source)
     products, stores = tables.products(spark, source), tables.stores(spark, source)
-    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2)
-    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, reverse=True)
+    # Snapshots are not part of this check; leaving them out halves the files written.
+    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, export=False)
+    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, reverse=True, export=False)
     return refresh.overall_in_lake(spark, lake)
 
 
@@ -117,7 +118,7 @@ def late_order_refresh(spark: SparkSession, source: str) -> DataFrame:
     lake = _new_lake(spark, "late_orders")
     feed = tables.order_feed(spark, source)
     refresh.load_in_waves(
-        spark, lake, feed, tables.products(spark, source), tables.stores(spark, source), waves=LOAD_WAVES
+        spark, lake, feed, tables.products(spark, source), tables.stores(spark, source), waves=LOAD_WAVES, export=False
     )
     late = (
         lk.read_fact(spark, lake.fact)

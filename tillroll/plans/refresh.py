@@ -134,13 +134,13 @@ def feed_batches(feed: DataFrame) -> list[int]:
     return sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
 
 
-def load_in_waves(spark, lake, feed, products, stores, waves: int, reverse: bool = False) -> None:
+def load_in_waves(spark, lake, feed, products, stores, waves: int, reverse: bool = False, export: bool = True) -> None:
     """Load the feed batch range by batch range, in batch order (or reversed)."""
     groups = batch_waves(feed_batches(feed), waves)
     if reverse:
         groups = groups[::-1]
     for group in groups:
-        load_batches(spark, lake, feed.where(F.col("batch_id").isin(group)), products, stores)
+        load_batches_of(spark, lake, feed, group, products, stores, export)
 
 
 def overall_in_lake(spark: SparkSession, lake: lk.Lake) -> DataFrame:
