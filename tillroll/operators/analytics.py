@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import key_date, order_time, week_start, weekend_label
+from tillroll.functions.dates import date_key, key_date, order_time, week_start, weekend_label
 from tillroll.functions.lines import line_amount, valid_price, valid_quantity
 from tillroll.operators.dimensions import with_category, with_category_name, with_store
 from tillroll.operators.facts import dated_fact
@@ -371,8 +371,6 @@ def anomaly_store_days(
 def returns_report(lines: DataFrame) -> DataFrame:
     """Lines with negative quantity and a valid order time, per day and store."""
     ts = order_time("order_timestamp")
-    from tillroll.functions.dates import date_key
-
     returned = lines.where((F.col("quantity") < 0) & ts.isNotNull()).withColumn(
         "date_id", date_key(F.to_date(ts))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, order_date, order_time
 from tillroll.functions.lines import bad_line_reason, line_amount, valid_price, valid_quantity
-from tillroll.schemas import FACT_COLUMNS, ORDER_LINE_COLUMNS
+from tillroll.schemas import ORDER_LINE_COLUMNS
 
 HEADER_COLUMNS = ["order_id", "store_id", "order_timestamp", "batch_id", "source_file"]
 
@@ -53,27 +53,6 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.where(valid_quantity("quantity") & valid_price("unit_price"))
 
 
-def lines_to_fact(lines: DataFrame) -> DataFrame:
-    """Valid order lines to the seven fact columns.
-
-    Rows with an unparseable time are kept with a null ``date_id``; the
-    catalogue price is never consulted.
-    """
-    return (
-        valid_lines(lines)
-        .select(
-            "order_id",
-            "store_id",
-            "product_id",
-            date_key(order_date(order_time("order_timestamp"))).alias("date_id"),
-            "batch_id",
-            "quantity",
-            line_amount("quantity", "unit_price").alias("order_amount"),
-        )
-        .select(*FACT_COLUMNS)
-    )
-
-
 def build_fact(orders: DataFrame) -> DataFrame:
     """The whole raw-orders-to-fact transform.
 

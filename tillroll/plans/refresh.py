@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import facts, marts
 from tillroll.sources import lake as lk
-from tillroll.sources import snapshots, storage, tables
+from tillroll.sources import snapshots, storage
 
 
 def _stale_filter(stale: set[tuple[int | None, int]]):
