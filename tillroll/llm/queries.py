@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, quality, simhash, tokenfiles, toxicity
+from tillroll.llm import mixing, packing, pii, quality, simhash, tokenfiles, toxicity
 from tillroll.sources import storage
 
 TOXIC_FROM = 0.3
@@ -35,22 +35,47 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document holds emails, IP addresses, payment cards and phone numbers."""
+    rows, learned = pii.find_spans(table(spark, source, "documents"))
+    counts = [
+        F.expr(f"cast(size(filter(spans, s -> s.kind = {i})) as long)").alias(f"n_{kind}")
+        for i, kind in enumerate(pii.KINDS)
+    ]
+    return pii.with_learned(rows, learned).select(
+        "doc_id",
+        *counts,
+        F.sha2(pii.span_text("found"), 256).alias("base_sha256"),
+        pii.span_text("spans").alias("spans"),
+    )
+
+
+def source_weights(sizes: dict) -> dict:
+    """Target weight of each source: its size to the power 0.7, which lifts small sources."""
+    return mixing.tempered(0.7)(sizes)
+
+
+def mixed_sources(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's block within its source and that block's slot in the training mix."""
+    mixed = mixing.interleave(table(spark, source, "documents"), source_weights)
+    return mixed.select("doc_id", "source", F.col("mix_block").alias("block"), F.col("mix_slot").alias("slot"))
+
+
 def _held_out() -> F.Column:
     """A quarter of all documents, by id, that no classifier learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
-    """The classifier trained on a bounded sample of the labelled documents that are not held out."""
+def toxicity_model(spark: SparkSession, source: str, documents: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier trained on a bounded sample of the labelled ``documents`` that are not held out."""
     labels = table(spark, source, "labels").where(~_held_out())
-    documents = table(spark, source, "documents")
     return toxicity.train(toxicity.training_sample(documents, labels, TOXIC_SAMPLE, OTHER_SAMPLE))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity score, and whether it counts as toxic."""
     documents = table(spark, source, "documents").select("doc_id", "text")
-    scored = toxicity.add_scores(documents, toxicity_model(spark, source), "score")
+    scored = toxicity.add_scores(documents, toxicity_model(spark, source, documents), "score")
     return scored.select(
         "doc_id",
         F.coalesce(_held_out(), F.lit(False)).alias("held_out"),
