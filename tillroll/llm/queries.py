@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, packing, pii, quality, simhash, tokenfiles, toxicity
+from tillroll.llm import code_search, exact_search, mixing, packing, pii, quality, simhash, tokenfiles, toxicity
 from tillroll.sources import storage
 
 TOXIC_FROM = 0.3
@@ -29,6 +29,17 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def largest_products(spark: SparkSession, source: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the largest inner product of components in 1024ths."""
+    is_query = F.col("vec_id") % 100 == 0
+    return exact_search.top_products(table(spark, source, "embeddings"), is_query, 10, "floor(1024D * x)")
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """For every fiftieth vector, the five others found nearest by cosine."""
+    return code_search.nearest_by_cosine(table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of documents whose SimHash over three-word shingles differs in at most two bits."""
     found = simhash.near_duplicates(table(spark, source, "documents"), shingle_words=3, max_bits=2)

@@ -13,14 +13,16 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 2_000_000
 
 
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file whose tokens never span white space.
 
     ``separator`` is a special token of that file. New pieces are encoded
-    in one call with it between them, and their ids are told apart by it.
+    in one call with it between them, and their ids are told apart by it. If
+    the vocabulary marks the ends of words, plain words take a shorter way:
+    without case and closing punctuation far fewer of them differ.
     """
 
     def __init__(self, tokenizer_file: str, separator: str = "<|endoftext|>"):
@@ -29,7 +31,13 @@ class WordEncoder:
         self._separator_id = self._tokenizer.token_to_id(separator)
         if self._separator_id is None:
             raise ValueError(f"{tokenizer_file} has no token {separator}")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
@@ -37,21 +45,45 @@ class WordEncoder:
         new = set().union(*pieces).difference(self._known)
         if len(self._known) + len(new) > REMEMBERED_PIECES:
             self._known.clear()
+            self._words.clear()
             new = set().union(*pieces)
         if new:
             self._learn(list(new))
         return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
 
     def _learn(self, pieces: list[str]) -> None:
+        whole, parts = [], []
+        for piece in pieces:
+            word = piece.rstrip(".,;:!?")
+            # Letters up to U+024F have one lower-case letter each, but for the dotted capital I.
+            if word.isalpha() and (word.isascii() or (max(word) < "\u0250" and "\u0130" not in word)):
+                parts.append((piece, word.lower(), piece[len(word) :]))
+            else:
+                whole.append(piece)
+        new = list({w for _, w, _ in parts}.difference(self._words))
+        ids = self._ids(" ".join(new))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(new):
+            self._learn_whole(pieces)
+            return
+        self._remember(self._words, new, ids, ends, 0)
+        self._learn_whole(whole + [t for t in {t for _, _, t in parts} if t not in self._known])
+        for piece, word, tail in parts:
+            self._known[piece] = self._words[word] + self._known[tail] if tail else self._words[word]
+
+    def _learn_whole(self, pieces: list[str]) -> None:
         plain = [p for p in pieces if self._separator not in p]
         for piece in set(pieces).difference(plain):
             self._known[piece] = self._ids(piece).tobytes()
         ids = self._ids(self._separator.join(plain))
-        ends = np.append(np.flatnonzero(ids == self._separator_id), len(ids)).tolist()
+        self._remember(self._known, plain, ids, np.append(np.flatnonzero(ids == self._separator_id), len(ids)), 1)
+
+    @staticmethod
+    def _remember(known: dict[str, bytes], pieces: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
         packed, start = ids.tobytes(), 0
-        for piece, end in zip(plain, ends):
-            self._known[piece] = packed[4 * start : 4 * end]
-            start = end + 1
+        for piece, end in zip(pieces, ends.tolist()):
+            known[piece] = packed[4 * start : 4 * end]
+            start = end + between
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
