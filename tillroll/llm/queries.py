@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import code_search, exact_search, mixing, packing, pii, quality, simhash, tokenfiles, toxicity
+from tillroll.llm import code_search, exact_search, mixing, packing, pii, quality, repeats, simhash, tokenfiles, toxicity
 from tillroll.sources import storage
 
 TOXIC_FROM = 0.3
@@ -61,6 +61,18 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def without_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each text is left once passages that earlier documents hold are removed."""
+    left = repeats.remove_repeats(table(spark, source, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_weights(sizes: dict) -> dict:
     """Target weight of each source: its size to the power 0.7, which lifts small sources."""
     return mixing.tempered(0.7)(sizes)
@@ -72,7 +84,7 @@ def mixed_sources(spark: SparkSession, source: str) -> DataFrame:
     return mixed.select("doc_id", "source", F.col("mix_block").alias("block"), F.col("mix_slot").alias("slot"))
 
 
-def _held_out() -> F.Column:
+def _held_out() -> Column:
     """A quarter of all documents, by id, that no classifier learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 

@@ -13,7 +13,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 2_000_000
+#: Bounds a worker's memory to a few hundred MB; what is forgotten is only encoded again.
+REMEMBERED_PIECES = 900_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordEncoder:
@@ -45,8 +47,9 @@ class WordEncoder:
         new = set().union(*pieces).difference(self._known)
         if len(self._known) + len(new) > REMEMBERED_PIECES:
             self._known.clear()
-            self._words.clear()
             new = set().union(*pieces)
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words.clear()
         if new:
             self._learn(list(new))
         return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
