@@ -82,7 +82,8 @@ def _runs(pieces: list[bytes], numbers: np.ndarray, offsets: np.ndarray) -> Runs
     grams = eights[: len(data) - GRAM + 1] * _ODD[0]
     grams += eights[8 : 8 + len(grams)] * _ODD[1]
     grams += eights[16 : 16 + len(grams)] * _ODD[2]
-    lowest = _mixed(grams) & _HIGH | np.arange(len(grams), dtype=np.uint64)
+    grams = _mixed(grams)
+    lowest = grams & _HIGH | np.arange(len(grams), dtype=np.uint64)
     for step in (1, 2, 4, 8, WINDOW - GRAM + 1 - 16):
         lowest = np.minimum(lowest[:-step], lowest[step:])
     own = np.repeat(np.arange(len(pieces)), sizes)
@@ -91,7 +92,8 @@ def _runs(pieces: list[bytes], numbers: np.ndarray, offsets: np.ndarray) -> Runs
     first = np.flatnonzero(np.concatenate([[True], (filed[1:] != filed[:-1]) | (own[1:] != own[:-1])]))
     count, at, piece = np.diff(np.append(first, len(own))), window[first], own[first]
     covered = window_hashes(eights, at) + _ODD[4] * window_hashes(eights, at + count - 1) + count.astype(np.uint64)
-    key = filed[first] & _HIGH | _mixed(covered) >> _HALF
+    # Grams are chosen for small upper halves, so only the lower halves of their hashes spread evenly.
+    key = grams[(filed[first] & _LOW).astype(np.int64)] << _HALF | _mixed(covered) >> _HALF
     return Runs(numbers[piece], at - begins[piece] + offsets[piece], count, key, at, data)
 
 
