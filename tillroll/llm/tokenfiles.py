@@ -22,7 +22,7 @@ from tillroll.llm.huffman import HuffmanCode, code_lengths
 from tillroll.llm.tokens import word_encoder
 from tillroll.sources import storage
 
-BLOCK_TOKENS = 1 << 16
+BLOCK_TOKENS = 1 << 18
 BATCH_DOCUMENTS = 500
 CODE_BITS = 16
 _DOCUMENTS = "part int, first_token long, doc_ids array<long>, doc_tokens array<long>"

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 #: Bounds a worker's memory to a few hundred MB; what is forgotten is only encoded again.
 REMEMBERED_PIECES = 900_000
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -60,7 +60,7 @@ class WordEncoder:
             word = piece.rstrip(".,;:!?")
             # Letters up to U+024F have one lower-case letter each, but for the dotted capital I.
             if word.isalpha() and (word.isascii() or (max(word) < "\u0250" and "\u0130" not in word)):
-                parts.append((piece, word.lower(), piece[len(word) :]))
+                parts.append((piece, piece if piece.islower() and len(piece) == len(word) else word.lower(), piece[len(word) :]))
             else:
                 whole.append(piece)
         new = list({w for _, w, _ in parts}.difference(self._words))
