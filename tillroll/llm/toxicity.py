@@ -81,20 +81,22 @@ def train(
 
     rows = sample.select("toxic", "text").mapInArrow(extract, "toxic int, ngrams binary").toArrow()
     y = np.array(rows.column("toxic").to_pylist(), np.float64)
-    found = [np.frombuffer(b, np.int32) for b in rows.column("ngrams").to_pylist()]
+    found = [np.frombuffer(n.as_buffer(), np.int32) for n in rows.column("ngrams")]
     size = 1 << bits
     share = (y.sum() + 0.5) / (len(y) + 1)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))), lengths, bits)
-    ngram, text = np.concatenate(found), np.repeat(np.arange(len(y)), [len(f) for f in found])
-    in_toxic, seen = np.bincount(ngram, y[text], size), np.bincount(ngram, minlength=size)
+    seen, in_toxic = np.zeros(size), np.zeros(size)
+    for ngrams, toxic in zip(found, y):
+        seen[ngrams] += 1
+        in_toxic[ngrams] += toxic
     ratio = np.log((in_toxic + 1) / (y.sum() + 2)) - np.log((seen - in_toxic + 1) / (len(y) - y.sum() + 2))
     used = np.flatnonzero((seen >= min_texts) & (np.abs(ratio) >= min_ratio))
-    place = np.full(size, -1, np.int64)
+    place = np.full(size, -1, np.int32)
     place[used] = np.arange(len(used))
-    kept = place[ngram] >= 0
-    column, text = place[ngram[kept]], text[kept]
-    value = ratio[used][column]
+    columns = [c[c >= 0] for c in (place[ngrams] for ngrams in found)]
+    column, text = np.concatenate(columns), np.repeat(np.arange(len(y), dtype=np.int32), [len(c) for c in columns])
+    value = ratio[used].astype(np.float32)[column]
     weight, intercept = _logistic(column, text, value, y, len(used), penalty, steps)
     weights = np.zeros(size, np.float32)
     weights[used] = weight * ratio[used]
