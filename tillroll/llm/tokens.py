@@ -14,8 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Bounds a worker's memory to a few hundred MB; what is forgotten is only encoded again.
-REMEMBERED_PIECES = 900_000
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_PIECES = 600_000
+REMEMBERED_WORDS = 1_100_000
 
 
 class WordEncoder:
