@@ -24,3 +24,7 @@ def test_refresh_then_backfill(spark):
     assert {r.date_id: r.total_sales for r in refresh.overall_in_lake(spark, lake).collect()} == {20260105: 20}
     main(["backfill", *args, "--first", "20260105", "--last", "20260106"])
     assert {r.date_id: r.total_sales for r in refresh.overall_in_lake(spark, lake).collect()} == {20260105: 40}
+    corrected = f"{root}/corrected"
+    feed(spark, rows[:1]).write.parquet(f"{corrected}/order_feed.parquet")
+    main(["refresh", "--feed", corrected, *args[2:], "--batch", "20260106"])
+    assert {r.date_id: r.total_sales for r in refresh.overall_in_lake(spark, lake).collect()} == {20260105: 20}

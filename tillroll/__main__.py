@@ -15,14 +15,20 @@ a backfill loads every batch of a range in one run. Both are safe to rerun.
 from __future__ import annotations
 
 import argparse
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.plans import refresh
 from tillroll.sources import lake, tables
 
 
+def landing_days(first: int, last: int) -> list[int]:
+    """The ``yyyyMMdd`` keys of all days from ``first`` to ``last``."""
+    start, end = (datetime.strptime(str(day), "%Y%m%d") for day in (first, last))
+    return [int((start + timedelta(n)).strftime("%Y%m%d")) for n in range((end - start).days + 1)]
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,14 +46,13 @@ def main(argv=None) -> None:
 
     spark = SparkSession.builder.appName(f"tillroll-{args.command}").getOrCreate()
     feed = tables.order_feed(spark, args.feed)
-    if args.command == "refresh":
-        feed = feed.where(F.col("batch_id") == args.batch)
-    else:
-        feed = feed.where(F.col("batch_id").between(args.first, args.last))
-    days = refresh.load_batches(
+    first, last = (args.batch, args.batch) if args.command == "refresh" else (args.first, args.last)
+    # Every landing day asked for is loaded, so a batch that now has no rows is emptied.
+    days = refresh.load_batches_of(
         spark,
         lake.Lake(args.lake),
         feed,
+        landing_days(first, last),
         tables.products(spark, args.catalogue),
         tables.stores(spark, args.catalogue),
     )

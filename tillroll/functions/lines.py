@@ -33,3 +33,8 @@ def bad_line_reason(quantity="quantity", price="unit_price") -> Column:
 def line_amount(quantity="quantity", price="unit_price") -> Column:
     """Amount of one line: its quantity times its own unit price."""
     return _col(quantity) * _col(price)
+
+
+def length(array: Column) -> Column:
+    """Elements of an array; 0 for null, whether or not the session runs in ANSI mode."""
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))

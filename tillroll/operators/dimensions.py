@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, quarter_label, sunday_week, weekend_label
 
-# Largest catalogue, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 DIMENSION_KEYS = {"product": "product_id", "store": "store_id", "category": "category_id"}
 
@@ -47,15 +45,6 @@ def conflicting_rows(dim: DataFrame, key: str) -> DataFrame:
     return dim.join(bad, key, "left_semi")
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger tables shuffle.
-
-    Above the limit the join falls back to a sort-merge join, where adaptive
-    execution splits skewed keys such as a best-selling product.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def product_attributes(products: DataFrame) -> DataFrame:
     return conform(products, "product_id").select("product_id", "product_name", "category_id")
 
@@ -70,29 +59,29 @@ def category_attributes(categories: DataFrame) -> DataFrame:
 
 def with_product(df: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_name`` and ``category_id``; nulls for unknown or ambiguous ids."""
-    dim = broadcast_if_small(product_attributes(products))
+    dim = product_attributes(products)
     return df.join(dim, "product_id", "left").select(*df.columns, "product_name", "category_id")
 
 
 def with_category(df: DataFrame, products: DataFrame) -> DataFrame:
     """Add only ``category_id`` from the products."""
-    dim = broadcast_if_small(product_attributes(products).select("product_id", "category_id"))
+    dim = product_attributes(products).select("product_id", "category_id")
     return df.join(dim, "product_id", "left").select(*df.columns, "category_id")
 
 
 def with_product_name(df: DataFrame, products: DataFrame) -> DataFrame:
-    dim = broadcast_if_small(product_attributes(products).select("product_id", "product_name"))
+    dim = product_attributes(products).select("product_id", "product_name")
     return df.join(dim, "product_id", "left").select(*df.columns, "product_name")
 
 
 def with_store(df: DataFrame, stores: DataFrame) -> DataFrame:
     """Add ``city``; null for a null, unknown or ambiguous store id."""
-    dim = broadcast_if_small(store_attributes(stores))
+    dim = store_attributes(stores)
     return df.join(dim, "store_id", "left").select(*df.columns, "city")
 
 
 def with_category_name(df: DataFrame, categories: DataFrame) -> DataFrame:
-    dim = broadcast_if_small(category_attributes(categories))
+    dim = category_attributes(categories)
     return df.join(dim, "category_id", "left").select(*df.columns, "category_name")
 
 

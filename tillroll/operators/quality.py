@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_time
-from tillroll.functions.lines import valid_price, valid_quantity
-from tillroll.operators.dimensions import broadcast_if_small, conform, key_status
+from tillroll.functions.lines import length, valid_price, valid_quantity
+from tillroll.operators.dimensions import conform, key_status
 from tillroll.schemas import FACT_COLUMNS
 
 FACT_GRAIN = ["order_id", "product_id", "store_id", "date_id"]
@@ -33,7 +33,7 @@ def deduplicate(fact: DataFrame) -> DataFrame:
 
 
 def _keys(dim: DataFrame, key: str) -> DataFrame:
-    return broadcast_if_small(dim.select(key).where(F.col(key).isNotNull()).distinct())
+    return dim.select(key).where(F.col(key).isNotNull()).distinct()
 
 
 def conforming(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -91,9 +91,9 @@ def batch_quality(feed: DataFrame, stores: DataFrame) -> DataFrame:
     def p_ok(x):
         return x["unit_price"].isNotNull() & (x["unit_price"] > 0)
 
-    n_lines = F.coalesce(F.size(items), F.lit(0))
-    n_bad_q = F.coalesce(F.size(F.filter(items, lambda x: ~q_ok(x))), F.lit(0))
-    n_bad_p = F.coalesce(F.size(F.filter(items, lambda x: q_ok(x) & ~p_ok(x))), F.lit(0))
+    n_lines = length(items)
+    n_bad_q = length(F.filter(items, lambda x: ~q_ok(x)))
+    n_bad_p = length(F.filter(items, lambda x: q_ok(x) & ~p_ok(x)))
     known_store = _keys(stores, "store_id").withColumn("known", F.lit(True))
     rows = feed.join(known_store, "store_id", "left")
     per_row = rows.groupBy("batch_id").agg(
@@ -146,7 +146,7 @@ def repeated_orders(feed: DataFrame) -> DataFrame:
 def catalogue_price_deviation(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products sold at other than their catalogue price, and the revenue difference."""
     catalogue = conform(products, "product_id").where(F.col("unit_price").isNotNull())
-    catalogue = broadcast_if_small(
+    catalogue = (
         catalogue.select("product_id", F.col("unit_price").alias("catalogue_price"))
     )
     per_price = (

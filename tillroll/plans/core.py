@@ -45,4 +45,4 @@ def line_quarantine(spark: SparkSession, source: str) -> DataFrame:
     path = storage.new_run_folder(spark, "line_quarantine")
     rejected = facts.quarantine_lines(order_lines(spark, source))
     rejected.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    return spark.read.parquet(path).select(*rejected.columns)
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)

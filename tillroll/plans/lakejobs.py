@@ -90,7 +90,7 @@ def daily_refresh(spark: SparkSession, source: str, batch: int = REFRESH_BATCH)
     feed = tables.order_feed(spark, source)
     products, stores = tables.products(spark, source), tables.stores(spark, source)
     refresh.load_batches(spark, lake, feed.where(F.col("batch_id") < batch), products, stores)
-    days = refresh.load_batches(spark, lake, feed.where(F.col("batch_id") == batch), products, stores)
+    days = refresh.load_batches_of(spark, lake, feed, [batch], products, stores)
     return refresh.overall_in_lake(spark, lake).where(F.col("date_id").isin(sorted(days)))
 
 

@@ -14,7 +14,9 @@ from tillroll.operators.dimensions import conflicting_rows, conform
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Quoted fields may hold doubled quotes and line breaks; a header in another order is an error."""
+    options = {"header": True, "mode": "FAILFAST", "enforceSchema": False, "escape": '"', "multiLine": True}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def load_dimension_csv(spark: SparkSession, path: str, schema: T.StructType, key: str, dest: str) -> DataFrame:

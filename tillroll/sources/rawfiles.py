@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.lines import length
 from tillroll.schemas import ORDER_FILES, RAW_ORDER
 from tillroll.sources import storage
 
@@ -39,17 +40,24 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     Keeps every other column of ``files``; ``orders`` is null for a rejected file.
     """
-    wrapped = F.concat(F.lit('{"orders":'), F.col("body"), F.lit("}"))
+    # The closing key shows that the body was one whole value and nothing after it.
+    wrapped = F.concat(F.lit('{"orders":'), F.col("body"), F.lit(',"end":true}'))
     parsed = files.withColumn(
         "_j",
         F.from_json(
             wrapped,
             _WRAPPED,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
         ),
     )
-    ok = F.col("_j._corrupt_record").isNull() & F.col("_j.orders").isNotNull()
-    json_ok = F.try_parse_json("body").isNotNull()
+    whole = F.coalesce(F.json_object_keys(wrapped) == F.array(F.lit("orders"), F.lit("end")), F.lit(False))
+    ok = (
+        whole
+        & F.col("_j._corrupt_record").isNull()
+        & F.col("_j.orders").isNotNull()
+        & ~F.exists("_j.orders", lambda order: order.isNull())
+    )
+    json_ok = whole & F.try_parse_json("body").isNotNull()
     reason = (
         F.when(ok, F.lit(None).cast("string"))
         .when(~json_ok, F.lit("invalid_json"))
@@ -80,14 +88,14 @@ def file_report(landings: DataFrame) -> DataFrame:
     counts = landings.groupBy("file_name").agg(F.count(F.lit(1)).alias("landings"))
     parsed = parse_files(latest_landings(landings))
     lines = F.aggregate(
-        F.col("orders"), F.lit(0).cast("long"), lambda acc, o: acc + F.coalesce(F.size(o["items"]), F.lit(0))
+        F.col("orders"), F.lit(0).cast("long"), lambda acc, o: acc + length(o["items"])
     )
     return parsed.join(counts, "file_name").select(
         "file_name",
         "batch_id",
         "landings",
         "status",
-        F.coalesce(F.size("orders"), F.lit(0)).cast("long").alias("orders"),
+        length(F.col("orders")).cast("long").alias("orders"),
         F.coalesce(lines, F.lit(0)).cast("long").alias("lines"),
     )
 
