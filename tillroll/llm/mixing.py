@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 CYCLE_SLOTS = 1_000
-GROUP_BYTES = 1 << 26
+GROUP_BYTES = 1 << 23
 
 
 def cycle_shares(weights: dict, slots: int) -> dict:
