@@ -8,11 +8,9 @@ grade, and any one of them is a tail probability to select by.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,34 +18,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HASH_BITS = 18
-_KINDS = ((re.compile(r"\d+"), "9"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"[^\W\d_A]+"), "a"))
+_OUTER = b".,;:!?\"'()"
+# The mark that a shape puts for each byte; bytes outside ASCII count as small letters.
+_MARKS = np.arange(256, dtype=np.uint8)
+_MARKS[ord("0") : ord("9") + 1] = ord("9")
+_MARKS[ord("A") : ord("Z") + 1] = ord("A")
+_MARKS[ord("a") : ord("z") + 1] = _MARKS[128:] = ord("a")
+_JOINS = np.isin(np.arange(256), list(b"9Aa"))
 
 
-@lru_cache(maxsize=1 << 18)
-def _word_buckets(word: str, bits: int) -> tuple[int, int]:
-    """Hash buckets of a word, without case and outer punctuation, and of its shape."""
-    shape = word[:40]
-    for kind, mark in _KINDS:
-        shape = kind.sub(mark, shape)
-    names = word.lower().strip(".,;:!?\"'()"), "shape " + shape
-    return tuple(zlib.crc32(n.encode("utf-8", "replace")) >> (32 - bits) for n in names)
+def _shapes(text: str) -> set[bytes]:
+    """Distinct word shapes of a text that isn't empty."""
+    marks = _MARKS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+    repeated = (marks[1:] == marks[:-1]) & _JOINS[marks[1:]]
+    return set(marks[np.append(True, ~repeated)].tobytes().split())
 
 
 def text_features(text: str | None, bits: int = HASH_BITS) -> np.ndarray:
     """Distinct hash buckets of a text's words, word shapes and word variety.
 
-    A shape keeps punctuation and puts one mark for each run of letters or
-    digits (``THE!!`` gives ``A!!``). Variety is the share of distinct words in
-    tenths, which gives repetitive text away. Null and blank text have only
-    the feature of having no words.
+    Words are taken without case and outer punctuation. A shape keeps
+    punctuation and puts one mark for each run of letters or digits (``THE!!``
+    gives ``A!!``). Variety is the share of distinct words in tenths, which
+    gives repetitive text away. Null and blank text have only the feature of
+    having no words.
     """
-    words = (text or "").split()
+    words = (text or "").lower().encode("utf-8", "replace").split()
     distinct = set(words)
-    variety = f"variety {10 * len(distinct) // len(words)}" if words else "no words"
-    buckets = {zlib.crc32(variety.encode()) >> (32 - bits)}
-    for word in distinct:
-        buckets.update(_word_buckets(word, bits))
-    return np.fromiter(buckets, np.int32, len(buckets))
+    names = {word.strip(_OUTER) for word in distinct}
+    if words:
+        names.update(b"shape " + shape for shape in _shapes(text))
+        names.add(b"variety %d" % (10 * len(distinct) // len(words)))
+    else:
+        names.add(b"no words")
+    return np.unique(np.fromiter(map(zlib.crc32, names), np.uint32, len(names)) >> (32 - bits)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -88,12 +92,15 @@ def train(ratings: DataFrame, top_grade: int, bits: int = HASH_BITS, penalty: fl
     weights = np.zeros(1 << bits)
     if not len(grade):
         return GradeModel(weights.astype(np.float32), thresholds, bits)
-    feature, row = np.concatenate(found), np.repeat(np.arange(len(grade)), [len(f) for f in found])
-    value = 1 / np.sqrt([len(f) for f in found])
-    used, feature = np.unique(feature, return_inverse=True)
+    counts = np.array([len(f) for f in found])
+    value = 1 / np.sqrt(counts)
+    used, feature, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    # Every text has a feature and every feature a text, so sums run over stretches that are never empty.
+    text_starts, feature_starts = np.cumsum(counts) - counts, np.cumsum(times) - times
+    row = np.repeat(np.arange(len(grade)), counts)[np.argsort(feature, kind="stable")]
     weight, squares, moved = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(top_grade, 1e-8)
     for _ in range(steps):
-        margin = np.bincount(row, weight[feature], len(grade)) * value
+        margin = np.add.reduceat(weight[feature], text_starts) * value
         # The likelihood of grade g is tail(g - 1) - tail(g), tails running from 1 to 0.
         tail = 1 / (1 + np.exp(np.clip(thresholds - margin[:, None], -30, 30)))
         bounded = np.hstack([np.ones((len(grade), 1)), tail, np.zeros((len(grade), 1))])
@@ -101,7 +108,8 @@ def train(ratings: DataFrame, top_grade: int, bits: int = HASH_BITS, penalty: fl
         each = np.arange(len(grade))
         chance = np.maximum(bounded[each, grade] - bounded[each, grade + 1], 1e-9)
         upper, lower = slope_at[each, grade] / chance, slope_at[each, grade + 1] / chance
-        slope = (np.bincount(feature, (-(upper - lower) * value)[row], len(used)) + penalty * weight) / len(grade)
+        pull = np.add.reduceat(((lower - upper) * value)[row], feature_starts)
+        slope = (pull + penalty * weight) / len(grade)
         squares += slope**2
         weight -= 0.3 * slope / np.sqrt(squares)
         shift = np.array([upper[grade == k + 1].sum() - lower[grade == k].sum() for k in range(top_grade)]) / len(grade)
