@@ -71,7 +71,8 @@ def test_corrected_batch_removes_stale_days(spark):
     corrected = f.where((F.col("batch_id") == 20260108) & (F.col("order_id") != "C2"))
     refresh.load_batches(spark, lake, corrected, p, s)
     assert _overall(spark, lake) == {20260105: (40, 3), 20260106: (30, 1), 20260108: (40, 1)}
-    assert not storage.path_exists(spark, lk.fact_partition_path(lake.fact, 20260105, 20260108))
+    assert lk.partition_pairs(spark, lake.fact, [20260108]) == {(20260108, 20260108)}
+    assert lk.read_fact(spark, lake.fact).where("date_id = 20260105 and batch_id = 20260108").isEmpty()
     # A correction that empties a day removes the day from marts and snapshots.
     emptied = f.where(F.col("batch_id") == 20260106).withColumn("items", F.array().cast("array<struct<product_id:string,quantity:bigint,unit_price:bigint>>"))
     refresh.load_batches(spark, lake, emptied, p, s)
@@ -91,3 +92,12 @@ def test_backfill_equals_daily_loads_in_any_order(spark):
         a = sorted(map(tuple, spark.read.parquet(one.mart(name)).collect()))
         b = sorted(map(tuple, spark.read.parquet(other.mart(name)).collect()))
         assert a == b, name
+
+
+def test_snapshots_follow_a_rerun_in_waves(spark):
+    lake = lk.Lake(storage.new_run_folder(spark, "lake-test"))
+    f, p, s = feed(spark, _rows()), products(spark), stores(spark)
+    refresh.load_in_waves(spark, lake, f, p, s, waves=2)
+    once = _snapshot(spark, lake)
+    refresh.load_in_waves(spark, lake, f, p, s, waves=3, reverse=True)
+    assert len(once) == 6 and _snapshot(spark, lake) == once

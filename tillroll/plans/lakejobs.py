@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -94,6 +94,21 @@ def daily_refresh(spark: SparkSession, source: str, batch: int = REFRESH_BATCH)
     return refresh.overall_in_lake(spark, lake).where(F.col("date_id").isin(sorted(days)))
 
 
+def day_files_to_marts(spark: SparkSession, source: str) -> DataFrame:
+    """Bring a lake up to date from raw day files; report rows and totals per mart and day.
+
+    First landings are loaded before second ones, and so on, so corrected
+    files meet a lake that holds what they replace.
+    """
+    lake = _new_lake(spark, "day_files")
+    products, stores = tables.products(spark, source), tables.stores(spark, source)
+    landing = F.dense_rank().over(Window.partitionBy("file_name").orderBy("landed_at"))
+    landings = tables.order_files(spark, source).withColumn("landing", landing)
+    for n in range(1, (landings.agg(F.max("landing")).first()[0] or 0) + 1):
+        refresh.load_day_files(spark, lake, landings.where(F.col("landing") == n).drop("landing"), products, stores)
+    return mart_day_totals(spark, lake)
+
+
 def backfill_range(spark: SparkSession, source: str, first: int = BACKFILL_FIRST, last: int = BACKFILL_LAST) -> DataFrame:
     """Load a range of landing batches into an empty lake in one run."""
     lake = _new_lake(spark, "backfill")
@@ -107,9 +122,8 @@ def partition_reprocess(spark: SparkSession, source: str) -> DataFrame:
     lake = _new_lake(spark, "reprocess")
     feed = tables.order_feed(spark, source)
     products, stores = tables.products(spark, source), tables.stores(spark, source)
-    # Snapshots are not part of this check; leaving them out halves the files written.
-    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, export=False)
-    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, reverse=True, export=False)
+    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2)
+    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, reverse=True)
     return refresh.overall_in_lake(spark, lake)
 
 
@@ -118,7 +132,7 @@ def late_order_refresh(spark: SparkSession, source: str) -> DataFrame:
     lake = _new_lake(spark, "late_orders")
     feed = tables.order_feed(spark, source)
     refresh.load_in_waves(
-        spark, lake, feed, tables.products(spark, source), tables.stores(spark, source), waves=LOAD_WAVES, export=False
+        spark, lake, feed, tables.products(spark, source), tables.stores(spark, source), waves=LOAD_WAVES
     )
     late = (
         lk.read_fact(spark, lake.fact)

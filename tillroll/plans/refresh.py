@@ -7,10 +7,10 @@ reprocessing. For a set of landing batches it:
 2. overwrites the batches' current fact partitions (dynamic overwrite),
 3. recomputes the four daily marts for every day touched before or now,
    from all loaded batches, leaving out partitions the batches no longer
-   produce, and removes mart days that became empty,
+   produce, and empties mart days without sales,
 4. rebuilds the weekly mart from the one-row-per-day overall mart,
 5. re-exports the CSV snapshots of those days,
-6. deletes the stale fact partitions last, so a retry after a failure still
+6. empties the stale fact partitions last, so a retry after a failure still
    finds them in step 1.
 
 Marts are recomputed from the fact for whole days, so loading batches one by
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import facts, marts
 from tillroll.sources import lake as lk
-from tillroll.sources import snapshots, storage
+from tillroll.sources import rawfiles, snapshots, storage
 
 
 def _stale_filter(stale: set[tuple[int | None, int]]):
@@ -45,7 +45,6 @@ def refresh_days(
     products: DataFrame,
     stores: DataFrame,
     exclude: set[tuple[int | None, int]] = frozenset(),
-    export: bool = True,
 ) -> set[int]:
     """Recompute the daily marts, weekly mart and snapshots of ``days``; returns days left with sales."""
     days = sorted(set(days))
@@ -70,18 +69,16 @@ def refresh_days(
     finally:
         base.unpersist()
     emptied = set(days) - present
-    for name in schemas.DAILY_MARTS:
-        for day in emptied:
-            storage.delete_path(spark, f"{lake.mart(name)}/date_id={day}")
+    storage.empty_folders(spark, [f"{lake.mart(name)}/date_id={day}" for name in schemas.DAILY_MARTS for day in emptied])
     overall = lk.read_mart(spark, lake.mart("daily_overall_sales"), "daily_overall_sales")
     lk.write_whole(marts.weekly_sales(overall), lake.mart("weekly_sales"))
-    if export:
-        for name in snapshots.SNAPSHOT_LAYOUT:
-            mart = lk.read_mart(spark, lake.mart(name), name).where(F.col("date_id").isin(sorted(present)))
-            if present:
-                snapshots.export_mart(mart, name, f"{lake.root}/snapshots")
-            for day in emptied:
-                storage.delete_path(spark, f"{lake.snapshots(name)}/dt={day}")
+    for name in snapshots.SNAPSHOT_LAYOUT:
+        mart = lk.read_mart(spark, lake.mart(name), name).where(F.col("date_id").isin(sorted(present)))
+        if present:
+            snapshots.export_mart(mart, name, f"{lake.root}/snapshots")
+    storage.empty_folders(
+        spark, [f"{lake.snapshots(name)}/dt={day}" for name in snapshots.SNAPSHOT_LAYOUT for day in emptied]
+    )
     return present
 
 
@@ -91,11 +88,10 @@ def load_batches(
     orders: DataFrame,
     products: DataFrame,
     stores: DataFrame,
-    export: bool = True,
 ) -> set[int]:
     """Load the landing batches present in ``orders`` (feed rows); returns the days refreshed."""
     batches = sorted(r.batch_id for r in orders.select("batch_id").distinct().collect())
-    return load_batches_of(spark, lake, orders, batches, products, stores, export)
+    return load_batches_of(spark, lake, orders, batches, products, stores)
 
 
 def load_batches_of(
@@ -105,7 +101,6 @@ def load_batches_of(
     batches: list[int],
     products: DataFrame,
     stores: DataFrame,
-    export: bool = True,
 ) -> set[int]:
     """Load exactly ``batches`` from ``orders``; a batch with no rows left empties its partitions."""
     orders = orders.where(F.col("batch_id").isin(list(batches)))
@@ -116,12 +111,31 @@ def load_batches_of(
         lk.write_fact(fact, lake.fact)
     stale = before - now
     days = {d for d, _ in before | now if d is not None}
-    refresh_days(spark, lake, days, products, stores, exclude=stale, export=export)
-    for day, batch in stale:
-        storage.delete_path(spark, lk.fact_partition_path(lake.fact, day, batch))
+    refresh_days(spark, lake, days, products, stores, exclude=stale)
+    storage.empty_folders(spark, [lk.fact_partition_path(lake.fact, day, batch) for day, batch in stale])
     return days
 
 
+def load_day_files(
+    spark: SparkSession, lake: lk.Lake, landings: DataFrame, products: DataFrame, stores: DataFrame
+) -> set[int]:
+    """Take newly landed raw day files through to marts and snapshots; returns the days refreshed.
+
+    The files are kept as they landed. Of each file name the latest landing
+    counts, and it replaces all that earlier ones gave, also when it is empty
+    or rejected. A file name belongs to one landing batch. ``file_status``
+    tells which files were rejected and why.
+    """
+    batches = feed_batches(landings)
+    if not batches:
+        return set()
+    rawfiles.land_files(spark, landings, lake.bronze)
+    held = rawfiles.read_bronze(spark, lake.bronze).where(F.col("batch_id").isin(batches))
+    parsed = rawfiles.parse_files(held)
+    lk.write_file_status(parsed.select("file_name", "landed_at", "status", "reason", "batch_id"), lake.file_status)
+    return load_batches_of(spark, lake, rawfiles.accepted_orders(parsed), batches, products, stores)
+
+
 def batch_waves(batches: list[int], waves: int) -> list[list[int]]:
     """Split sorted batch ids into ``waves`` consecutive groups, in batch order."""
     batches = sorted(batches)
@@ -134,13 +148,13 @@ def feed_batches(feed: DataFrame) -> list[int]:
     return sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
 
 
-def load_in_waves(spark, lake, feed, products, stores, waves: int, reverse: bool = False, export: bool = True) -> None:
+def load_in_waves(spark, lake, feed, products, stores, waves: int, reverse: bool = False) -> None:
     """Load the feed batch range by batch range, in batch order (or reversed)."""
     groups = batch_waves(feed_batches(feed), waves)
     if reverse:
         groups = groups[::-1]
     for group in groups:
-        load_batches_of(spark, lake, feed, group, products, stores, export)
+        load_batches_of(spark, lake, feed, group, products, stores)
 
 
 def overall_in_lake(spark: SparkSession, lake: lk.Lake) -> DataFrame:

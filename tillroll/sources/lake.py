@@ -6,6 +6,8 @@ Layout under a lake root::
     marts/<daily mart>/date_id=<d>/       four daily marts
     marts/weekly_sales/                   weekly mart, rewritten whole
     snapshots/<mart>/dt=<d>/part-*.csv    one headed CSV per mart and day
+    bronze/batch_id=<b>/                  raw day files as they landed
+    file_status/batch_id=<b>/             whether each day file was accepted, or why not
 
 Partitioning the fact by landing batch as well as by day lets a batch be
 reloaded without touching rows that other batches delivered for the same day.
@@ -41,8 +43,13 @@ class Lake:
     def snapshots(self, name: str) -> str:
         return f"{self.root}/snapshots/{name}"
 
-    def table(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
+
+    @property
+    def file_status(self) -> str:
+        return f"{self.root}/file_status"
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
@@ -90,16 +97,13 @@ def write_whole(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partitions: Iterable[str] = ()) -> None:
-    partitions = list(partitions)
-    writer = df.write.mode("overwrite")
-    if partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
-    writer.parquet(path)
+def write_file_status(status: DataFrame, path: str) -> None:
+    """Write one row per day file, replacing only the landing batches it covers."""
+    _dynamic_overwrite(status.hint("rebalance", "batch_id"), path, ["batch_id"])
 
 
 def partition_pairs(spark: SparkSession, fact_path: str, batches: Iterable[int]) -> set[tuple[int | None, int]]:
-    """(date_id, batch_id) partitions present in the fact for the given batches.
+    """(date_id, batch_id) partitions of the given batches that hold data in the fact.
 
     A metadata listing on the driver: it touches folder names, never rows.
     """
@@ -121,7 +125,9 @@ def partition_pairs(spark: SparkSession, fact_path: str, batches: Iterable[int])
             bname = batch_status.getPath().getName()
             if batch_status.isDirectory() and bname.startswith("batch_id="):
                 batch = int(bname.split("=", 1)[1])
-                if batch in wanted:
+                if batch in wanted and any(
+                    not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(batch_status.getPath())
+                ):
                     pairs.add((day, batch))
     return pairs
 

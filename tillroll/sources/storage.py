@@ -9,6 +9,8 @@ JVM side, which works for any filesystem Spark itself can write to.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,18 @@ def delete_path(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def empty_folders(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Leave partition folders without data, each by overwriting it with a table of no rows."""
+    no_rows = spark.createDataFrame([], "value int, part int")
+
+    def empty(path: str) -> None:
+        writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("part").parquet(path)
+
+    with ThreadPool(8) as pool:
+        pool.map(empty, paths)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (partition folders), or [] if absent."""
     fs, hpath = _fs(spark, path)
