@@ -64,5 +64,5 @@ def test_day_files_to_marts_and_snapshots(spark, tmp_path):
     assert load("orders_20260106_*.json") == {20260105: 20}
     status = {r.file_name: r.reason for r in spark.read.parquet(lake.file_status).collect()}
     assert status == {first.name: None, second.name: "invalid_json"}
-    exported = spark.read.text(f"{lake.root}/snapshots/daily_overall_sales")
+    exported = spark.read.text(lake.snapshots, pathGlobFilter="daily_overall_sales.csv")
     assert {(r.dt, r.value) for r in exported.collect()} == {(20260105, "total_sales,total_quantity"), (20260105, "20,2")}

@@ -25,7 +25,7 @@ def test_snapshots_keep_spaces_in_ids(spark):
     mart = spark.createDataFrame([(20250301, "S017", 5), (20250301, "S017 ", 7)], "date_id int, store_id string, daily_store_revenue long")
     folder = storage.new_run_folder(spark, "test-snapshots")
     snapshots.export_mart(mart, "daily_store_revenue", folder)
-    text = spark.read.text(f"{folder}/daily_store_revenue", wholetext=True).first().value
+    text = spark.read.text(f"{folder}/dt=20250301/daily_store_revenue.csv", wholetext=True).first().value
     assert text == "store_id,daily_store_revenue\nS017,5\nS017 ,7\n"
 
 

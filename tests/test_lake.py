@@ -30,8 +30,8 @@ def _overall(spark, lake):
 
 def _snapshot(spark, lake):
     files = {}
-    for path in glob.glob(os.path.join(lake.root.replace("file:", ""), "snapshots", "*", "dt=*", "*.csv")):
-        mart, day = path.split(os.sep)[-3], path.split(os.sep)[-2]
+    for path in glob.glob(os.path.join(lake.root.replace("file:", ""), "snapshots", "dt=*", "*.csv")):
+        mart, day = os.path.basename(path).removesuffix(".csv"), path.split(os.sep)[-2]
         files.setdefault((mart, day), []).append(open(path).read())
     return files
 
@@ -101,3 +101,22 @@ def test_snapshots_follow_a_rerun_in_waves(spark):
     once = _snapshot(spark, lake)
     refresh.load_in_waves(spark, lake, f, p, s, waves=3, reverse=True)
     assert len(once) == 6 and _snapshot(spark, lake) == once
+
+
+def test_marts_can_count_repeats_once_and_leave_out_unknown_keys(spark):
+    # Made-up batches: the second delivers A1 again and brings an unknown product and store.
+    rows = [
+        ("A1", "S1", "2026-01-05 10:00:00", [item("P1", 2, 10)], 20260105, "a"),
+        ("A1", "S1", "2026-01-05 10:00:00", [item("P1", 2, 10)], 20260106, "b"),
+        ("B1", "S1", "2026-01-05 12:00:00", [item("P9", 1, 100), item("P2", 1, 20)], 20260106, "b"),
+        ("B2", "S9", "2026-01-05 12:00:00", [item("P1", 1, 1000)], 20260106, "b"),
+    ]
+    totals = {}
+    for once, known in [(False, False), (True, False), (False, True), (True, True)]:
+        lake = lk.Lake(storage.new_run_folder(spark, "lake-test"))
+        for batch in [20260105, 20260106]:
+            orders = feed(spark, rows).where(F.col("batch_id") == batch)
+            refresh.load_batches(spark, lake, orders, products(spark), stores(spark), refresh.SalesRules(once, known))
+        totals[once, known] = _overall(spark, lake)[20260105][0]
+    assert totals == {(False, False): 1160, (True, False): 1140, (False, True): 60, (True, True): 40}
+    assert [r.date_id for r in spark.read.parquet(lake.calendar).collect()] == [20260105]

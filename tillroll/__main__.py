@@ -14,6 +14,8 @@
 ``products.parquet`` / ``stores.parquet``. A refresh loads one landing batch;
 a backfill loads every batch of a range in one run. ``dayfiles`` starts from raw
 JSON day files instead, with their landing day in their names. All are safe to rerun.
+``--deduplicate`` and ``--conforming`` choose which sales the marts count; use the
+same choice for every run on a lake.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ def main(argv=None) -> None:
         p.add_argument("--files" if name == "dayfiles" else "--feed", required=True)
         p.add_argument("--catalogue", required=True)
         p.add_argument("--lake", required=True)
+        p.add_argument("--deduplicate", action="store_true", help="marts count repeated deliveries once")
+        p.add_argument("--conforming", action="store_true", help="marts leave out unknown products and stores")
         if name == "refresh":
             p.add_argument("--batch", type=int, required=True)
         elif name == "backfill":
@@ -51,14 +55,15 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"tillroll-{args.command}").getOrCreate()
     store = lake.Lake(args.lake)
     products, stores = tables.products(spark, args.catalogue), tables.stores(spark, args.catalogue)
+    rules = refresh.SalesRules(args.deduplicate, args.conforming)
     if args.command == "dayfiles":
-        days = refresh.load_day_files(spark, store, rawfiles.read_day_files(spark, args.files), products, stores)
+        days = refresh.load_day_files(spark, store, rawfiles.read_day_files(spark, args.files), products, stores, rules)
         print(f"refreshed {len(days)} order days")
         return
     feed = tables.order_feed(spark, args.feed)
     first, last = (args.batch, args.batch) if args.command == "refresh" else (args.first, args.last)
     # Every landing day asked for is loaded, so a batch that now has no rows is emptied.
-    days = refresh.load_batches_of(spark, store, feed, landing_days(first, last), products, stores)
+    days = refresh.load_batches_of(spark, store, feed, landing_days(first, last), products, stores, rules)
     print(f"refreshed {len(days)} order days")
 
 

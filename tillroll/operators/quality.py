@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_time
 from tillroll.functions.lines import length, valid_price, valid_quantity
 from tillroll.operators.dimensions import conform, key_status
 from tillroll.schemas import FACT_COLUMNS
+from tillroll.sources import storage
 
 FACT_GRAIN = ["order_id", "product_id", "store_id", "date_id"]
 
 
-def deduplicate(fact: DataFrame) -> DataFrame:
+def deduplicate(fact: DataFrame, *extra: Column) -> DataFrame:
     """One row per order, product, store and day: the latest batch wins, then the
     larger quantity, then the larger amount. Nulls are values of the grain.
+    ``extra`` aggregates over the repeats follow as further columns.
 
-    A single hash aggregate with ``max`` of a struct: map-side partial
-    aggregation collapses repeats before the shuffle.
+    A single aggregate with ``max`` of a struct: map-side partial aggregation
+    collapses repeats before the shuffle.
     """
     best = F.max(F.struct("batch_id", "quantity", "order_amount")).alias("best")
-    return fact.groupBy(*FACT_GRAIN).agg(best).select(
+    merged = fact.groupBy(*FACT_GRAIN).agg(best, *extra)
+    return merged.select(
         "order_id",
         "store_id",
         "product_id",
@@ -29,6 +32,7 @@ def deduplicate(fact: DataFrame) -> DataFrame:
         F.col("best.batch_id").alias("batch_id"),
         F.col("best.quantity").alias("quantity"),
         F.col("best.order_amount").alias("order_amount"),
+        *merged.columns[len(FACT_GRAIN) + 1 :],
     )
 
 
@@ -46,24 +50,56 @@ def conforming(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataF
     )
 
 
+def verify(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """The deduplicated dated fact with ``delivered_amount`` over all repeats and ``verified``.
+
+    A row is verified when its product and store both resolve.
+    """
+    rows = deduplicate(fact.where(F.col("date_id").isNotNull()), F.sum("order_amount").alias("delivered_amount"))
+    known_products = _keys(products, "product_id").withColumn("known_product", F.lit(True))
+    known_stores = _keys(stores, "store_id").withColumn("known_store", F.lit(True))
+    resolved = rows.join(known_products, "product_id", "left").join(known_stores, "store_id", "left")
+    verified = F.col("known_product").isNotNull() & F.col("known_store").isNotNull()
+    return resolved.select(*rows.columns, verified.alias("verified"))
+
+
+def verification_by_day(verified: DataFrame) -> DataFrame:
+    """Each day's revenue in three parts: verified, not resolving, and delivered more than once."""
+    amount = F.col("order_amount")
+    return verified.groupBy("date_id").agg(
+        F.sum(F.when(F.col("verified"), amount).otherwise(0)).alias("verified_sales"),
+        F.sum(F.when(F.col("verified"), 0).otherwise(amount)).alias("orphan_sales"),
+        F.sum(F.col("delivered_amount") - amount).alias("repeated_sales"),
+    )
+
+
 def orphans(fact: DataFrame, products: DataFrame, stores: DataFrame, categories: DataFrame) -> DataFrame:
-    """Keys that do not resolve, with the number of rows carrying each."""
+    """Keys that do not resolve, with the number of rows carrying each.
+
+    The fact is counted once by product and store; all its keys derive from those counts.
+    """
+    undated = F.when(F.col("date_id").isNull(), 1).otherwise(0)
+    counts = storage.cut_lineage(
+        fact.sparkSession,
+        fact.groupBy("product_id", "store_id").agg(F.count(F.lit(1)).alias("n"), F.sum(undated).alias("undated")),
+    )
+
     def unresolved(child: DataFrame, key: str, parent: DataFrame, parent_key: str, label: str) -> DataFrame:
-        counted = child.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = child.groupBy(F.col(key).alias("key")).agg(F.sum("n").alias("row_count"))
         known = _keys(parent, parent_key).withColumnRenamed(parent_key, "key")
         return counted.join(known, "key", "left_anti").select(
             F.lit(label).alias("dimension"), F.col("key").cast("string"), "row_count"
         )
 
-    missing_day = fact.where(F.col("date_id").isNull()).agg(F.count(F.lit(1)).alias("row_count"))
+    missing_day = counts.agg(F.sum("undated").alias("row_count"))
     missing_day = missing_day.where(F.col("row_count") > 0).select(
         F.lit("date").alias("dimension"), F.lit(None).cast("string").alias("key"), "row_count"
     )
     return (
-        unresolved(fact, "product_id", products, "product_id", "product")
-        .unionByName(unresolved(fact, "store_id", stores, "store_id", "store"))
+        unresolved(counts, "product_id", products, "product_id", "product")
+        .unionByName(unresolved(counts, "store_id", stores, "store_id", "store"))
         .unionByName(missing_day)
-        .unionByName(unresolved(products, "category_id", categories, "category_id", "category"))
+        .unionByName(unresolved(products.withColumn("n", F.lit(1)), "category_id", categories, "category_id", "category"))
     )
 
 

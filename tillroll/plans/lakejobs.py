@@ -34,7 +34,7 @@ def _new_lake(spark: SparkSession, name: str) -> lk.Lake:
 
 
 def write_gold(spark: SparkSession, lake: lk.Lake, fact: DataFrame, products: DataFrame, stores: DataFrame) -> None:
-    """Write the four daily marts partitioned by day and the weekly mart whole, replacing earlier output."""
+    """Write the four daily marts partitioned by day and the weekly mart and calendar whole, replacing earlier output."""
     base = marts.store_product_day(fact).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         overall = marts.overall_sales(base)
@@ -50,7 +50,7 @@ def write_gold(spark: SparkSession, lake: lk.Lake, fact: DataFrame, products: Da
             lk.write_daily_mart(mart, lake.mart(name))
     finally:
         base.unpersist()
-    lk.write_whole(marts.weekly_sales(refresh.overall_in_lake(spark, lake)), lake.mart("weekly_sales"))
+    refresh.write_summaries(spark, lake)
 
 
 def mart_day_totals(spark: SparkSession, lake: lk.Lake) -> DataFrame:
@@ -109,6 +109,19 @@ def day_files_to_marts(spark: SparkSession, source: str) -> DataFrame:
     return mart_day_totals(spark, lake)
 
 
+def verified_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the marts from verified sales only; report what each day's revenue loses by that.
+
+    Verified rows count once however often they were delivered, and their
+    product, store and day all resolve.
+    """
+    lake = _new_lake(spark, "verified_refresh")
+    products, stores = tables.products(spark, source), tables.stores(spark, source)
+    checked = storage.cut_lineage(spark, quality.verify(feed_fact(spark, source), products, stores))
+    write_gold(spark, lake, checked.where("verified").select(*schemas.FACT_COLUMNS), products, stores)
+    return quality.verification_by_day(checked)
+
+
 def backfill_range(spark: SparkSession, source: str, first: int = BACKFILL_FIRST, last: int = BACKFILL_LAST) -> DataFrame:
     """Load a range of landing batches into an empty lake in one run."""
     lake = _new_lake(spark, "backfill")

@@ -8,7 +8,7 @@ reprocessing. For a set of landing batches it:
 3. recomputes the four daily marts for every day touched before or now,
    from all loaded batches, leaving out partitions the batches no longer
    produce, and empties mart days without sales,
-4. rebuilds the weekly mart from the one-row-per-day overall mart,
+4. rebuilds the weekly mart and the calendar from the one-row-per-day overall mart,
 5. re-exports the CSV snapshots of those days,
 6. empties the stale fact partitions last, so a retry after a failure still
    finds them in step 1.
@@ -16,22 +16,57 @@ reprocessing. For a set of landing batches it:
 Marts are recomputed from the fact for whole days, so loading batches one by
 one, all at once, twice, or in any order gives the same lake. Only the
 touched days are read (partition pruning) and rewritten.
+
+The fact keeps every delivered row. ``SalesRules`` decide which of them the marts
+count; use the same rules for every load of a lake.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import facts, marts
+from tillroll.functions.dates import key_date
+from tillroll.operators import dimensions, facts, marts, quality
 from tillroll.sources import lake as lk
 from tillroll.sources import rawfiles, snapshots, storage
 
 
+@dataclass(frozen=True)
+class SalesRules:
+    """Which fact rows the marts count: by default all of them.
+
+    ``deduplicate`` counts an order's product once a day, however often and in
+    however many batches it was delivered. ``conforming`` leaves out rows whose
+    product or store isn't in the catalogue.
+    """
+
+    deduplicate: bool = False
+    conforming: bool = False
+
+    def counted(self, fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+        """The counted rows of ``fact``, which must hold whole days."""
+        if self.conforming:
+            fact = quality.conforming(fact, products, stores)
+        return quality.deduplicate(fact) if self.deduplicate else fact
+
+
+ALL_ROWS = SalesRules()
+
+
+def write_summaries(spark: SparkSession, lake: lk.Lake) -> None:
+    """Rebuild the weekly mart and the calendar from the overall mart in the lake."""
+    overall = overall_in_lake(spark, lake)
+    lk.write_whole(marts.weekly_sales(overall), lake.mart("weekly_sales"))
+    day = key_date("date_id")
+    lk.write_whole(dimensions.calendar_between(overall.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))), lake.calendar)
+
+
 def _stale_filter(stale: set[tuple[int | None, int]]):
     keys = [f"{-1 if d is None else d}:{b}" for d, b in sorted(stale, key=lambda p: (p[1], p[0] or -1))]
     pair = F.concat_ws(":", F.coalesce(F.col("date_id"), F.lit(-1)).cast("string"), F.col("batch_id").cast("string"))
@@ -45,15 +80,16 @@ def refresh_days(
     products: DataFrame,
     stores: DataFrame,
     exclude: set[tuple[int | None, int]] = frozenset(),
+    rules: SalesRules = ALL_ROWS,
 ) -> set[int]:
-    """Recompute the daily marts, weekly mart and snapshots of ``days``; returns days left with sales."""
+    """Recompute the daily marts, weekly mart, calendar and snapshots of ``days``; returns days left with sales."""
     days = sorted(set(days))
     if not days:
         return set()
     fact = lk.read_fact(spark, lake.fact).where(F.col("date_id").isin(days))
     if exclude:
         fact = fact.where(_stale_filter(set(exclude)))
-    base = marts.store_product_day(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    base = marts.store_product_day(rules.counted(fact, products, stores)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = {r.date_id for r in base.select("date_id").distinct().collect()}
         daily = {
@@ -70,15 +106,12 @@ def refresh_days(
         base.unpersist()
     emptied = set(days) - present
     storage.empty_folders(spark, [f"{lake.mart(name)}/date_id={day}" for name in schemas.DAILY_MARTS for day in emptied])
-    overall = lk.read_mart(spark, lake.mart("daily_overall_sales"), "daily_overall_sales")
-    lk.write_whole(marts.weekly_sales(overall), lake.mart("weekly_sales"))
+    write_summaries(spark, lake)
     for name in snapshots.SNAPSHOT_LAYOUT:
         mart = lk.read_mart(spark, lake.mart(name), name).where(F.col("date_id").isin(sorted(present)))
         if present:
-            snapshots.export_mart(mart, name, f"{lake.root}/snapshots")
-    storage.empty_folders(
-        spark, [f"{lake.snapshots(name)}/dt={day}" for name in snapshots.SNAPSHOT_LAYOUT for day in emptied]
-    )
+            snapshots.export_mart(mart, name, lake.snapshots)
+    storage.empty_folders(spark, [f"{lake.snapshots}/dt={day}" for day in emptied])
     return present
 
 
@@ -88,10 +121,11 @@ def load_batches(
     orders: DataFrame,
     products: DataFrame,
     stores: DataFrame,
+    rules: SalesRules = ALL_ROWS,
 ) -> set[int]:
     """Load the landing batches present in ``orders`` (feed rows); returns the days refreshed."""
     batches = sorted(r.batch_id for r in orders.select("batch_id").distinct().collect())
-    return load_batches_of(spark, lake, orders, batches, products, stores)
+    return load_batches_of(spark, lake, orders, batches, products, stores, rules)
 
 
 def load_batches_of(
@@ -101,6 +135,7 @@ def load_batches_of(
     batches: list[int],
     products: DataFrame,
     stores: DataFrame,
+    rules: SalesRules = ALL_ROWS,
 ) -> set[int]:
     """Load exactly ``batches`` from ``orders``; a batch with no rows left empties its partitions."""
     orders = orders.where(F.col("batch_id").isin(list(batches)))
@@ -111,13 +146,18 @@ def load_batches_of(
         lk.write_fact(fact, lake.fact)
     stale = before - now
     days = {d for d, _ in before | now if d is not None}
-    refresh_days(spark, lake, days, products, stores, exclude=stale)
+    refresh_days(spark, lake, days, products, stores, exclude=stale, rules=rules)
     storage.empty_folders(spark, [lk.fact_partition_path(lake.fact, day, batch) for day, batch in stale])
     return days
 
 
 def load_day_files(
-    spark: SparkSession, lake: lk.Lake, landings: DataFrame, products: DataFrame, stores: DataFrame
+    spark: SparkSession,
+    lake: lk.Lake,
+    landings: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    rules: SalesRules = ALL_ROWS,
 ) -> set[int]:
     """Take newly landed raw day files through to marts and snapshots; returns the days refreshed.
 
@@ -133,7 +173,7 @@ def load_day_files(
     held = rawfiles.read_bronze(spark, lake.bronze).where(F.col("batch_id").isin(batches))
     parsed = rawfiles.parse_files(held)
     lk.write_file_status(parsed.select("file_name", "landed_at", "status", "reason", "batch_id"), lake.file_status)
-    return load_batches_of(spark, lake, rawfiles.accepted_orders(parsed), batches, products, stores)
+    return load_batches_of(spark, lake, rawfiles.accepted_orders(parsed), batches, products, stores, rules)
 
 
 def batch_waves(batches: list[int], waves: int) -> list[list[int]]:

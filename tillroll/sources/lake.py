@@ -5,7 +5,8 @@ Layout under a lake root::
     fact/date_id=<d>/batch_id=<b>/        line-level fact
     marts/<daily mart>/date_id=<d>/       four daily marts
     marts/weekly_sales/                   weekly mart, rewritten whole
-    snapshots/<mart>/dt=<d>/part-*.csv    one headed CSV per mart and day
+    snapshots/dt=<d>/<mart>.csv           one headed CSV per mart and day
+    calendar/                             attributes of every day from the first sale to the last
     bronze/batch_id=<b>/                  raw day files as they landed
     file_status/batch_id=<b>/             whether each day file was accepted, or why not
 
@@ -40,8 +41,13 @@ class Lake:
     def mart(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
-    def snapshots(self, name: str) -> str:
-        return f"{self.root}/snapshots/{name}"
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
+    @property
+    def calendar(self) -> str:
+        return f"{self.root}/calendar"
 
     @property
     def bronze(self) -> str:

@@ -1,15 +1,20 @@
 """CSV snapshots of the daily marts: one headed, sorted file per mart and day.
 
-Each mart is shuffled by day so one task writes one day, sorted within the
-task; the partitioned writer keeps that order and writes one file under
-``dt=<date_id>``. Re-exporting a day replaces only that day's folder.
+A day's files are ``dt=<date_id>/<mart>.csv``. Each mart is shuffled by day so
+one task writes one day, sorted within the task, into a folder of this export.
+Each file then takes its final name in one step, over the file of an earlier
+export, so readers never see half a file.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources import storage
+
 # Columns written per mart (date_id becomes the folder) and the sort order of rows.
 SNAPSHOT_LAYOUT = {
     "daily_store_revenue": (["store_id", "daily_store_revenue"], ["store_id"], 1),
@@ -18,27 +23,31 @@ SNAPSHOT_LAYOUT = {
 
 
 def export_mart(mart: DataFrame, name: str, dest: str) -> None:
+    """Write the days that ``mart`` holds, replacing their files; other days keep theirs."""
+    spark = mart.sparkSession
     columns, order, _ = SNAPSHOT_LAYOUT[name]
+    fresh = f"{dest}/_{name}-{uuid.uuid4().hex[:12]}"
     (
         mart.select(F.col("date_id").alias("dt"), *columns)
         .repartition("dt")
         .sortWithinPartitions("dt", *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("dt")
-        .csv(f"{dest}/{name}")
+        .csv(fresh)
     )
+    storage.place_partition_files(spark, fresh, dest, f"{name}.csv")
+    storage.delete_path(spark, fresh)
 
 
 def read_snapshots(spark: SparkSession, dest: str, name: str) -> DataFrame:
     """One row per exported file: mart, date_id, header, data rows and money total read back."""
     _, _, money_index = SNAPSHOT_LAYOUT[name]
     files = (
-        spark.read.text(f"{dest}/{name}", wholetext=True)
-        .select(F.col("dt").cast("int").alias("date_id"), "value")
+        spark.read.schema("value string, dt int")
+        .text(dest, wholetext=True, pathGlobFilter=f"{name}.csv")
+        .select(F.col("dt").alias("date_id"), "value")
     )
     lines = F.filter(F.split(F.col("value"), "\n"), lambda line: line != "")
     data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))

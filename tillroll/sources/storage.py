@@ -78,6 +78,27 @@ def empty_folders(spark: SparkSession, paths: Iterable[str]) -> None:
         pool.map(empty, paths)
 
 
+def place_partition_files(spark: SparkSession, source: str, dest: str, name: str) -> None:
+    """Move the one data file of every partition folder of ``source`` to the same folder of ``dest``.
+
+    It is called ``name`` there and replaces a file of that name in one step.
+    """
+    fs, _ = _fs(spark, source)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+
+    def place(partition: str) -> None:
+        written = [s.getPath() for s in fs.listStatus(hadoop.Path(f"{source}/{partition}"))]
+        (data,) = [path for path in written if path.getName().startswith("part-")]
+        fs.mkdirs(hadoop.Path(f"{dest}/{partition}"))
+        files.rename(fs.makeQualified(data), fs.makeQualified(hadoop.Path(f"{dest}/{partition}/{name}")), replace)
+
+    with ThreadPool(8) as pool:
+        pool.map(place, list_dirs(spark, source))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (partition folders), or [] if absent."""
     fs, hpath = _fs(spark, path)
