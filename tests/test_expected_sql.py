@@ -56,10 +56,13 @@ JOBS = {
     "batch_day_coverage": analytics.batch_day_coverage,
     "late_arrival_report": analytics.late_arrival_report,
     "store_missing_days": analytics.store_missing_days,
+    "like_for_like_sales": analytics.like_for_like_sales,
+    "suspected_stockouts": analytics.suspected_stockouts,
     "bronze_landing": raw.bronze_landing,
     "gold_refresh": lakejobs.gold_refresh,
     "csv_snapshot": lakejobs.csv_snapshot,
     "backfill_range": lakejobs.backfill_range,
+    "verified_refresh": lakejobs.verified_refresh,
     "partition_scan": lakejobs.partition_scan,
     "mart_reconciliation": lakejobs.mart_reconciliation,
 }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll.operators import marts
-from tillroll.plans import analytics, core, lakejobs, marts as mart_jobs, quality
+from tillroll.plans import analytics, core, lakejobs, marts as mart_jobs, mining, quality
 from tillroll.sources import lake as lk
 from tillroll.sources import storage
 
@@ -74,3 +74,16 @@ def test_gold_refresh_twice_gives_the_same_marts(spark):
     second = sorted(map(tuple, lakejobs.mart_day_totals(spark, lake).collect()))
     assert first == second
     assert ("daily_store_revenue", 20260105, 1, 40) in first
+
+
+def test_summaries_scan_the_feed_at_most_once(spark):
+    source = data_dir("sf0.001")
+    for df in [
+        mart_jobs.daily_summary(spark, source),
+        analytics.weekday_weekend_trend(spark, source),
+        analytics.dormant_products(spark, source),
+        quality.integrity_orphans(spark, source),
+        mining.revenue_forecast(spark, source),
+        mining.approx_top_products(spark, source),
+    ]:
+        assert plan(df).count("order_feed.parquet") <= 1

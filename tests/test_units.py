@@ -117,10 +117,9 @@ def test_deduplicate_prefers_latest_batch_then_larger_values(spark):
 
 
 def test_daily_summary_best_store_ties_and_null_only_days(spark):
-    rev = spark.createDataFrame(
-        [(1, "S2", 50), (1, "S1", 50), (1, None, 99), (2, None, 10)],
-        "date_id int, store_id string, daily_store_revenue bigint",
+    base = spark.createDataFrame(
+        [(1, "S2", "P1", 20, 1), (1, "S2", "P2", 30, 1), (1, "S1", "P1", 50, 2), (1, None, "P1", 99, 1), (2, None, "P1", 10, 1)],
+        "date_id int, store_id string, product_id string, total_sales bigint, total_quantity bigint",
     )
-    overall = spark.createDataFrame([(1, 199, 5), (2, 10, 1)], "date_id int, total_sales bigint, total_quantity bigint")
-    got = {r.date_id: (r.trading_stores, r.best_store, r.best_store_revenue) for r in marts.daily_summary(overall, rev).collect()}
-    assert got == {1: (2, "S1", 50), 2: (0, None, None)}
+    got = {r.date_id: tuple(r)[1:] for r in marts.daily_summary(base).collect()}
+    assert got == {1: (199, 5, 2, "S1", 50), 2: (10, 1, 0, None, None)}

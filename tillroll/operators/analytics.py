@@ -7,13 +7,14 @@ is bounded by the calendar or the catalogue, never over raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, key_date, order_time, week_start, weekend_label
 from tillroll.functions.lines import line_amount, valid_price, valid_quantity
 from tillroll.operators.dimensions import with_category, with_category_name, with_store
 from tillroll.operators.facts import dated_fact
+from tillroll.sources import storage
 
 
 def _year(date_id="date_id"):
@@ -154,19 +155,11 @@ def hourly_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def month_day_kinds(store_revenue: DataFrame) -> DataFrame:
-    """Calendar days of each kind (weekday or weekend) per month, over the months present."""
-    bounds = store_revenue.agg(
-        F.min(key_date("date_id")).alias("lo"), F.max(key_date("date_id")).alias("hi")
-    )
-    days = bounds.select(
-        F.explode(
-            F.sequence(F.trunc("lo", "month"), F.last_day("hi"), F.expr("INTERVAL 1 DAY"))
-        ).alias("d")
-    )
-    return days.groupBy(
-        F.year("d").alias("year"), F.month("d").alias("month"), weekend_label("d").alias("is_weekend")
-    ).agg(F.count(F.lit(1)).cast("int").alias("calendar_days"))
+def _days_of_kind() -> Column:
+    """How many days of the row's ``year`` and ``month`` are weekend days, or weekdays, as ``is_weekend`` says."""
+    first = F.make_date("year", "month", F.lit(1))
+    days = F.sequence(first, F.last_day(first), F.expr("INTERVAL 1 DAY"))
+    return F.size(F.filter(days, lambda day: weekend_label(day) == F.col("is_weekend")))
 
 
 def weekday_weekend_trend(store_revenue: DataFrame) -> DataFrame:
@@ -179,8 +172,7 @@ def weekday_weekend_trend(store_revenue: DataFrame) -> DataFrame:
         F.month(d).alias("month"),
         weekend_label(d).alias("is_weekend"),
     ).agg(F.sum("daily_store_revenue").alias("revenue"), F.count(F.lit(1)).alias("trading_days"))
-    kinds = F.broadcast(month_day_kinds(known))
-    return per_kind.join(kinds, ["year", "month", "is_weekend"], "left").select(
+    return per_kind.withColumn("calendar_days", _days_of_kind()).select(
         "store_id",
         "year",
         "month",
@@ -239,10 +231,10 @@ def product_sales_span(fact: DataFrame) -> DataFrame:
 
 def dormant_products(fact: DataFrame, products: DataFrame, window_days: int = 90) -> DataFrame:
     """Catalogue products without a sale in the last ``window_days`` days of the data."""
-    dated = dated_fact(fact)
-    last_sale = dated.groupBy("product_id").agg(F.max("date_id").alias("last_sold_day"))
-    horizon = dated.agg(
-        F.date_sub(key_date(F.max("date_id")), window_days - 1).alias("window_start")
+    last_sale = dated_fact(fact).groupBy("product_id").agg(F.max("date_id").alias("last_sold_day"))
+    last_sale = storage.cut_lineage(fact.sparkSession, last_sale)
+    horizon = last_sale.agg(
+        F.date_sub(key_date(F.max("last_sold_day")), window_days - 1).alias("window_start")
     ).withColumn("one", F.lit(1))
     catalogue = products.select("product_id").distinct()
     return (
@@ -427,3 +419,72 @@ def store_missing_days(store_revenue: DataFrame) -> DataFrame:
     )
     span_days = F.datediff(key_date("last_day"), key_date("first_day")) + 1
     return spans.withColumn("missing_days", (span_days - F.col("trading_days")).cast("long"))
+
+
+def like_for_like_sales(monthly: DataFrame) -> DataFrame:
+    """Year-over-year growth of the stores that traded in a month and in the same month a year before.
+
+    ``monthly`` is ``monthly_store_revenue``. ``other_sales`` is what the
+    other named stores took. Months without a comparable store have no row.
+    """
+    named = monthly.where(F.col("store_id").isNotNull()).select("year", "month", "store_id", "revenue")
+    # A month and the one a year later are neighbours in the order of a store's same-named months.
+    years = Window.partitionBy("store_id", "month").orderBy("year").rangeBetween(-1, -1)
+    paired = named.withColumn("prior", F.first("revenue").over(years))
+    comparable = F.col("prior").isNotNull()
+    return (
+        paired.groupBy("year", "month")
+        .agg(
+            F.count("prior").alias("comparable_stores"),
+            F.sum(F.when(comparable, F.col("revenue"))).alias("sales"),
+            F.sum("prior").alias("prior_sales"),
+            F.sum(F.when(comparable, 0).otherwise(F.col("revenue"))).alias("other_sales"),
+        )
+        .where(F.col("comparable_stores") > 0)
+        .select(
+            "year",
+            "month",
+            "comparable_stores",
+            "sales",
+            "prior_sales",
+            ((F.col("sales") - F.col("prior_sales")) / F.col("prior_sales")).alias("growth"),
+            "other_sales",
+        )
+    )
+
+
+def suspected_stockouts(fact: DataFrame, chance: float = 0.001) -> DataFrame:
+    """Gaps in a product's sales at a store that are longer than chance explains, with the units lost.
+
+    Only the store's trading days count. From a product's first sale on, ``n``
+    trading days hold ``s`` days with a sale, so a gap of ``days`` happens by
+    chance with probability ``(1 - s/n) ** days``; gaps below ``chance`` are
+    suspected. An ``open`` gap reaches the store's last trading day.
+    """
+    known = dated_fact(fact).where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    sold = known.groupBy("store_id", "product_id", "date_id").agg(F.sum("quantity").alias("units"))
+    sold = storage.cut_lineage(fact.sparkSession, sold)
+    # A store's trading days, numbered from 1: at most one array entry per calendar day.
+    trading = sold.groupBy("store_id").agg(F.array_sort(F.collect_set("date_id")).alias("days_open"))
+    numbered = trading.select("store_id", F.posexplode("days_open").alias("place", "date_id"))
+    placed = sold.join(numbered.withColumn("place", F.col("place") + 1), ["store_id", "date_id"])
+    product = Window.partitionBy("store_id", "product_id")
+    gaps = (
+        placed.join(trading.select("store_id", F.size("days_open").alias("last_place")), "store_id")
+        .withColumn("next_place", F.lead("place").over(product.orderBy("place")))
+        .withColumn("open", F.col("next_place").isNull())
+        .withColumn("days", F.coalesce("next_place", F.col("last_place") + 1) - F.col("place") - 1)
+        .withColumn("n", F.col("last_place") - F.min("place").over(product) + 1)
+        .withColumn("s", F.count(F.lit(1)).over(product))
+        .withColumn("all_units", F.sum("units").over(product))
+        .where((F.col("days") > 0) & (F.pow(1 - F.col("s") / F.col("n"), F.col("days")) < chance))
+    )
+    return gaps.join(trading, "store_id").select(
+        "store_id",
+        "product_id",
+        F.expr("days_open[place]").alias("first_day"),
+        F.expr("days_open[place + days - 1]").alias("last_day"),
+        F.col("days").cast("long").alias("days"),
+        (F.col("days") * F.col("all_units") / F.col("n")).alias("lost_units"),
+        "open",
+    )

@@ -2,8 +2,9 @@
 
 Baskets are the distinct products of an order, so a basket is bounded by the
 catalogue however many lines the order has. Itemsets are mined with Spark
-ML's parallel FP-growth, which never enumerates all pairs of a basket; pair
-statistics are read off the mined itemsets of size one and two.
+ML's parallel FP-growth. Pairs are counted on their own: products too rare to
+be in any frequent pair leave the baskets first, and counts are summed before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -66,17 +67,25 @@ def pair_affinity(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Product pairs bought together in at least max(5, 0.05% of baskets): support, confidence, lift."""
     b = storage.cut_lineage(spark, baskets(lines))
     n = b.count()
-    sets = mine_itemsets(b, n, min_count(n, PAIR_MIN_COUNT, PAIR_MIN_SHARE))
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), F.col("freq"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("freq").alias("both")
+    threshold = min_count(n, PAIR_MIN_COUNT, PAIR_MIN_SHARE)
+    held = b.select("order_id", F.explode("items").alias("product"))
+    singles = held.groupBy("product").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
+    singles = storage.cut_lineage(spark, singles)
+    frequent = held.join(singles, "product").groupBy("order_id").agg(F.array_sort(F.collect_list("product")).alias("items"))
+    # Each product meets those after it, one product at a time, so no task holds all pairs of a basket.
+    first = frequent.select("items", F.posexplode("items").alias("place", "product_a"))
+    pairs = (
+        first.select("product_a", F.explode(F.expr("slice(items, place + 2, size(items))")).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("both"))
+        .where(F.col("both") >= threshold)
     )
     a = singles.select(F.col("product").alias("product_a"), F.col("freq").alias("count_a"))
     c = singles.select(F.col("product").alias("product_b"), F.col("freq").alias("count_b"))
     total = F.lit(float(max(n, 1)))
     return (
-        pairs.join(F.broadcast(a), "product_a")
-        .join(F.broadcast(c), "product_b")
+        pairs.join(a, "product_a")
+        .join(c, "product_b")
         .select(
             "product_a",
             "product_b",

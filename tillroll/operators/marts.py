@@ -106,31 +106,28 @@ def weekly_sales(daily_overall: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(overall: DataFrame, store_rev: DataFrame) -> DataFrame:
+def daily_summary(base: DataFrame) -> DataFrame:
     """Per day: sales, units, trading stores and the best store with its revenue.
 
-    The best store is the largest revenue, ties going to the smallest id; null
-    stores are never counted or chosen.
+    ``base`` is ``store_product_day``. The best store is the largest revenue,
+    ties going to the smallest id; null stores are never counted or chosen.
     """
-    known = store_rev.where(F.col("store_id").isNotNull())
-    best = known.groupBy("date_id").agg(
-        F.count(F.lit(1)).alias("trading_stores"),
-        F.min(
-            F.struct(
-                (-F.col("daily_store_revenue")).alias("neg"),
-                F.col("store_id"),
-                F.col("daily_store_revenue"),
-            )
-        ).alias("best"),
+    per_store = base.groupBy("date_id", "store_id").agg(
+        F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity")
     )
-    return (
-        overall.join(best, "date_id", "left")
-        .select(
-            "date_id",
-            "total_sales",
-            "total_quantity",
-            F.coalesce(F.col("trading_stores"), F.lit(0)).cast("long").alias("trading_stores"),
-            F.col("best.store_id").alias("best_store"),
-            F.col("best.daily_store_revenue").alias("best_store_revenue"),
-        )
+    named = F.struct((-F.col("total_sales")).alias("neg"), "store_id", "total_sales")
+    best = F.min(F.when(F.col("store_id").isNotNull(), named)).alias("best")
+    per_day = per_store.groupBy("date_id").agg(
+        F.sum("total_sales").alias("total_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.count("store_id").alias("trading_stores"),
+        best,
+    )
+    return per_day.select(
+        "date_id",
+        "total_sales",
+        "total_quantity",
+        "trading_stores",
+        F.col("best.store_id").alias("best_store"),
+        F.col("best.total_sales").alias("best_store_revenue"),
     )

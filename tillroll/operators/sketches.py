@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.facts import dated_fact
+from tillroll.sources import storage
 
 # log2 of the number of HLL registers of the distinct-count sketches.
 DISTINCT_LG_K = 14
@@ -81,7 +82,8 @@ def heavy_hitters(fact: DataFrame, share: float = 0.005) -> DataFrame:
     is within any error bound a sketch would be allowed.
     """
     per_product = fact.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    total = fact.agg(F.sum("quantity").alias("all_units")).withColumn("one", F.lit(1))
+    per_product = storage.cut_lineage(fact.sparkSession, per_product)
+    total = per_product.agg(F.sum("units").alias("all_units")).withColumn("one", F.lit(1))
     return (
         per_product.withColumn("one", F.lit(1))
         .join(F.broadcast(total), "one")

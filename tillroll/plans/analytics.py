@@ -103,3 +103,13 @@ def late_arrival_report(spark: SparkSession, source: str) -> DataFrame:
 
 def store_missing_days(spark: SparkSession, source: str) -> DataFrame:
     return analytics.store_missing_days(_store_revenue(spark, source))
+
+
+def like_for_like_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Year-over-year growth per month of the stores that traded in both years."""
+    return analytics.like_for_like_sales(monthly_store_revenue(spark, source))
+
+
+def suspected_stockouts(spark: SparkSession, source: str) -> DataFrame:
+    """Sales gaps per store and product that chance doesn't explain."""
+    return analytics.suspected_stockouts(feed_fact(spark, source))

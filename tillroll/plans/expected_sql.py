@@ -537,3 +537,61 @@ CALENDAR_DIMENSION_SQL = _with(
 )
 
 EXPECTED_SQL["calendar_dimension"] = CALENDAR_DIMENSION_SQL
+
+VERIFIED_REFRESH_SQL = _with(
+    """SELECT date_id, CAST(sum(CASE WHEN known THEN amount ELSE 0 END) AS BIGINT) AS verified_sales,
+           CAST(sum(CASE WHEN known THEN 0 ELSE amount END) AS BIGINT) AS orphan_sales,
+           CAST(sum(delivered - amount) AS BIGINT) AS repeated_sales
+    FROM (SELECT date_id, sum(order_amount) AS delivered,
+                 max({'b': batch_id, 'q': quantity, 'a': order_amount}).a AS amount,
+                 coalesce(product_id IN (SELECT product_id FROM products WHERE product_id IS NOT NULL), false)
+                 AND coalesce(store_id IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL), false) AS known
+          FROM dated GROUP BY order_id, product_id, store_id, date_id)
+    GROUP BY date_id"""
+)
+
+LIKE_FOR_LIKE_SALES_SQL = _with(
+    """, months AS (
+        SELECT CAST(date_id // 10000 AS INTEGER) AS year, CAST(date_id // 100 % 100 AS INTEGER) AS month, store_id,
+               sum(order_amount) AS revenue
+        FROM dated WHERE store_id IS NOT NULL GROUP BY ALL
+    )
+    SELECT m.year, m.month, count(p.revenue) AS comparable_stores,
+           CAST(sum(m.revenue) FILTER (p.revenue IS NOT NULL) AS BIGINT) AS sales,
+           CAST(sum(p.revenue) AS BIGINT) AS prior_sales,
+           CAST(sum(m.revenue) FILTER (p.revenue IS NOT NULL) - sum(p.revenue) AS DOUBLE) / sum(p.revenue) AS growth,
+           CAST(coalesce(sum(m.revenue) FILTER (p.revenue IS NULL), 0) AS BIGINT) AS other_sales
+    FROM months m LEFT JOIN months p ON p.store_id = m.store_id AND p.month = m.month AND p.year = m.year - 1
+    GROUP BY m.year, m.month HAVING count(p.revenue) > 0"""
+)
+
+# Every product is laid over every later trading day of its store; runs of days without a sale are the gaps.
+SUSPECTED_STOCKOUTS_SQL = _with(
+    """, sold AS (
+        SELECT store_id, product_id, date_id, sum(quantity) AS units FROM dated
+        WHERE store_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+    ),
+    trading AS (SELECT DISTINCT store_id, date_id FROM sold),
+    laid AS (
+        SELECT f.store_id, f.product_id, t.date_id, s.units,
+               count(s.units) OVER (PARTITION BY f.store_id, f.product_id ORDER BY t.date_id) AS run
+        FROM (SELECT store_id, product_id, min(date_id) AS first_sale FROM sold GROUP BY ALL) f
+        JOIN trading t ON t.store_id = f.store_id AND t.date_id >= f.first_sale
+        LEFT JOIN sold s ON s.store_id = f.store_id AND s.product_id = f.product_id AND s.date_id = t.date_id
+    ),
+    rate AS (
+        SELECT store_id, product_id, count(*) AS n, count(units) AS s, sum(units) AS units, max(date_id) AS last_open
+        FROM laid GROUP BY ALL
+    ),
+    gaps AS (
+        SELECT store_id, product_id, min(date_id) AS first_day, max(date_id) AS last_day, count(*) AS days
+        FROM laid WHERE units IS NULL GROUP BY store_id, product_id, run
+    )
+    SELECT store_id, product_id, first_day, last_day, days, CAST(days * units AS DOUBLE) / n AS lost_units,
+           last_day = last_open AS open
+    FROM gaps JOIN rate USING (store_id, product_id) WHERE pow(1 - s / n, days) < 0.001"""
+)
+
+EXPECTED_SQL["verified_refresh"] = VERIFIED_REFRESH_SQL
+EXPECTED_SQL["like_for_like_sales"] = LIKE_FOR_LIKE_SALES_SQL
+EXPECTED_SQL["suspected_stockouts"] = SUSPECTED_STOCKOUTS_SQL

@@ -59,5 +59,4 @@ def weekly_sales(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per day: sales, units, trading stores and the best store."""
-    fact = feed_fact(spark, source)
-    return marts.daily_summary(marts.overall_sales(fact), marts.store_revenue(fact))
+    return marts.daily_summary(marts.store_product_day(feed_fact(spark, source)))
