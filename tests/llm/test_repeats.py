@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import prose
@@ -64,5 +65,21 @@ def test_many_slices_give_the_same(spark, monkeypatch):
     assert sorted(got, key=repr) == slow_removal(rows)
 
 
+#: Invented letters whose hash ranks so low that nearly every window around them is filed under them.
+PHRASE = "uttbnqsiekvfqsmdplkkq va"
+
+
+def around_the_phrase(count):
+    """Made-up texts of one window each: the same phrase, each time between other digits."""
+    draw = random.Random(2)
+    return [f"{draw.getrandbits(52):013x}{PHRASE}{draw.getrandbits(52):013x}" for _ in range(count)]
+
+
+def test_different_surroundings_of_a_phrase_have_different_keys():
+    texts = [t.encode() for t in around_the_phrase(300_000)]
+    keys = np.concatenate([runs.key for runs in passages.find_runs(texts)])
+    assert len(np.unique(keys)) == len(texts)
+
+
 def test_empty_table(odd_documents):
     assert repeats.remove_repeats(odd_documents.where("false")).count() == 0

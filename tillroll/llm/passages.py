@@ -40,22 +40,24 @@ def window_hashes(eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Runs:
-    """Runs of windows in a list of texts: text number, first window, windows and key of each.
+    """Runs of windows in a list of texts: text number, first window, windows, key and gram of each.
 
-    The upper half of a key hashes the gram, the lower half every byte the run
-    covers, so runs with equal keys have equal windows. ``at`` is where the first
-    window lies in ``eights``, the eight bytes from each place as one integer.
+    A key is a 64-bit hash of every byte the run covers, so runs with equal keys
+    have equal windows and the same gram, of which ``gram`` is a 32-bit hash.
+    ``at`` is where the first window lies in ``data``.
     """
 
     text: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     key: np.ndarray
+    gram: np.ndarray
     at: np.ndarray
     data: np.ndarray
 
     def chosen(self, rows: np.ndarray) -> Runs:
-        return Runs(self.text[rows], self.start[rows], self.windows[rows], self.key[rows], self.at[rows], self.data)
+        columns = (self.text, self.start, self.windows, self.key, self.gram, self.at)
+        return Runs(*(c[rows] for c in columns), self.data)
 
 
 def find_runs(texts: list[bytes]) -> Iterator[Runs]:
@@ -93,8 +95,8 @@ def _runs(pieces: list[bytes], numbers: np.ndarray, offsets: np.ndarray) -> Runs
     count, at, piece = np.diff(np.append(first, len(own))), window[first], own[first]
     covered = window_hashes(eights, at) + _ODD[4] * window_hashes(eights, at + count - 1) + count.astype(np.uint64)
     # Grams are chosen for small upper halves, so only the lower halves of their hashes spread evenly.
-    key = grams[(filed[first] & _LOW).astype(np.int64)] << _HALF | _mixed(covered) >> _HALF
-    return Runs(numbers[piece], at - begins[piece] + offsets[piece], count, key, at, data)
+    gram = (grams[(filed[first] & _LOW).astype(np.int64)] & _LOW).astype(np.uint32)
+    return Runs(numbers[piece], at - begins[piece] + offsets[piece], count, _mixed(covered), gram, at, data)
 
 
 class IndexFamily:

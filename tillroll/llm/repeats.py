@@ -55,17 +55,24 @@ def _scanned(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Runs]]:
         yield ids[runs.text], runs
 
 
-def _distinct(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Rows of a batch's distinct (key, document), sorted by key."""
-    order = np.lexsort((ids, keys))
+def _distinct(places: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Rows of a batch's distinct (key, document), sorted by place, key and document."""
+    order = np.lexsort((ids, keys, places))
     same = (keys[order[1:]] == keys[order[:-1]]) & (ids[order[1:]] == ids[order[:-1]])
     return order[np.concatenate([[True], ~same])]
 
 
-def _cuts(keys: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slice numbers that sorted ``keys`` fall in, and where each begins."""
-    numbers = ((keys >> _HALF) * np.uint64(slices) >> _HALF).astype(np.int64)
-    return np.unique(numbers, return_index=True)
+def _slice_of(places: np.ndarray, slices: int) -> np.ndarray:
+    return (places.astype(np.uint64) * np.uint64(slices) >> _HALF).astype(np.int64)
+
+
+def _cuts(places: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slice numbers that sorted ``places`` fall in, and where each begins."""
+    return np.unique(_slice_of(places, slices), return_index=True)
+
+
+def _split(column: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.array([_planes(p) for p in np.split(column, starts[1:])], pa.binary())
 
 
 def _repeat_rows(found: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -96,33 +103,32 @@ def _whole_runs(texts: DataFrame, slices: int, buckets: int) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(ids, runs.key) for ids, runs in _scanned(batch)]
+            found = [(ids, runs.key, runs.gram) for ids, runs in _scanned(batch)]
             if found:
-                ids, keys = (np.concatenate(c) for c in zip(*found))
-                rows = _distinct(ids, keys)
-                ids, keys = ids[rows], keys[rows]
-                numbers, starts = _cuts(keys, slices)
-                parts = [pa.array([_planes(p) for p in np.split(c, starts[1:])], pa.binary()) for c in (ids, keys)]
-                yield pa.record_batch([pa.array(numbers), *parts], names=["slice", "documents", "keys"])
+                ids, keys, grams = (np.concatenate(c) for c in zip(*found))
+                rows = _distinct(grams, keys, ids)
+                numbers, starts = _cuts(grams[rows], slices)
+                parts = [_split(c[rows], starts) for c in (ids, keys, grams)]
+                yield pa.record_batch([pa.array(numbers), *parts], names=["slice", "documents", "keys", "grams"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in _by_slice(batches):
             family = IndexFamily()
             for row in rows:
-                family.add(_from_planes(row["keys"], "<u8"), _from_planes(row["documents"], "<i8"))
-            keys = np.unique(family.finish()[0])
+                family.add(*(_from_planes(row[c], k) for c, k in (("keys", "<u8"), ("documents", "<i8"), ("grams", "<u4"))))
+            keys, _, grams = family.finish()
             if family.repeats:
-                whole = [(d, k, np.zeros(len(k), np.uint8), np.full(len(k), 255, np.uint8)) for k, d in family.repeats]
+                whole = [(d, k, np.zeros(len(k), np.uint8), np.full(len(k), 255, np.uint8)) for k, d, _ in family.repeats]
                 yield from _repeat_rows(whole, buckets)
-            grams = keys >> _HALF
-            several = (grams[1:][grams[1:] == grams[:-1]] >> np.uint64(32 - FILTER_BITS)).astype(np.int64)
+            grams, runs = np.unique(grams[np.unique(keys, return_index=True)[1]], return_counts=True)
+            several = (grams[runs > 1] >> np.uint32(32 - FILTER_BITS)).astype(np.int64)
             bits = np.zeros(((1 << FILTER_BITS) // slices // 8 + 2) * 8, np.uint8)
             bits[several - _first_bit(number, slices)] = 1
             columns = [[-1 - number], [b""], [np.packbits(bits).tobytes()], [b""], [b""]]
             names = ["bucket", "documents", "keys", "first", "last"]
             yield pa.record_batch([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(columns)], names=names)
 
-    sent = texts.mapInArrow(index, "slice long, documents binary, keys binary")
+    sent = texts.mapInArrow(index, "slice long, documents binary, keys binary, grams binary")
     return sent.repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, REPEATS)
 
 
@@ -148,20 +154,20 @@ def _part_runs(texts: DataFrame, bits: np.ndarray, slices: int, buckets: int) ->
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, runs in _scanned(batch):
-                place = (runs.key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                place = (runs.gram >> np.uint32(32 - FILTER_BITS)).astype(np.int64)
                 rows = np.flatnonzero(shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
                 if not len(rows):
                     continue
-                rows = rows[_distinct(ids[rows], runs.key[rows])]
+                rows = rows[_distinct(runs.gram[rows], runs.key[rows], ids[rows])]
                 ids, runs = ids[rows], runs.chosen(rows)
-                numbers, starts = _cuts(runs.key, slices)
+                numbers, starts = _cuts(runs.gram, slices)
                 sizes = runs.windows + WINDOW - 1
                 within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 covered = runs.data[np.repeat(runs.at, sizes) + within]
                 ends = np.append((np.cumsum(sizes) - sizes)[starts], sizes.sum())
                 columns = [
                     pa.array(numbers),
-                    *(pa.array([_planes(p) for p in np.split(c, starts[1:])], pa.binary()) for c in (ids, runs.key)),
+                    *(_split(c, starts) for c in (ids, runs.key)),
                     pa.array([p.tobytes() for p in np.split(runs.windows.astype(np.uint8), starts[1:])], pa.binary()),
                     pa.array([covered[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
                 ]
