@@ -81,5 +81,24 @@ def test_different_surroundings_of_a_phrase_have_different_keys():
     assert len(np.unique(keys)) == len(texts)
 
 
+def test_a_frequent_phrase_is_dealt_to_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE_OF", 1)
+    texts = around_the_phrase(2000)
+    frequent = repeats._frequent_grams(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    (runs,) = passages.find_runs([t.encode() for t in texts])
+    slices = repeats._slice_of(repeats._places(runs.gram, runs.key, frequent), 50)
+    assert np.bincount(slices).max() < len(texts) / 10
+
+
+def test_frequent_phrases_give_the_same(spark, monkeypatch):
+    for name, value in {"SLICE_BYTES": 4000, "SAMPLE_OF": 1, "FREQUENT_SEEN": 5, "HELD_REPEATS": 50}.items():
+        monkeypatch.setattr(repeats, name, value)
+    rows = shared_passages() + [(300 + i, f"{prose(i % 40, 9)} {PHRASE} {prose(i % 30, 9)}") for i in range(120)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    assert len(repeats._frequent_grams(documents)) > 5
+    got = [(r.doc_id, r.n_bytes, bytes(r.kept), tuple((s.start, s.end) for s in r.removed)) for r in repeats.remove_repeats(documents).collect()]
+    assert sorted(got, key=repr) == slow_removal(rows)
+
+
 def test_empty_table(odd_documents):
     assert repeats.remove_repeats(odd_documents.where("false")).count() == 0

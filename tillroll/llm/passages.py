@@ -106,7 +106,7 @@ class IndexFamily:
     be known of it. A new batch is sorted and scanned against the last level in one
     merge as long as that level isn't larger; so each entry is merged a logarithmic number of times.
     Of equal suffixes the smallest document stays; entries of others have been
-    seen before, and go to ``repeats``.
+    seen before, and go to ``repeats`` until they are taken.
     """
 
     def __init__(self) -> None:
@@ -119,6 +119,13 @@ class IndexFamily:
             level = self._merged(self.levels.pop(), level)
         self.levels.append(level)
 
+    def take_repeats(self, least: int = 1) -> list[tuple[np.ndarray, ...]]:
+        """The repeats found since the last call, or none while they are fewer than ``least``."""
+        if sum(len(r[0]) for r in self.repeats) < least:
+            return []
+        taken, self.repeats = self.repeats, []
+        return taken
+
     def finish(self) -> tuple[np.ndarray, ...]:
         """Merge all levels; the suffixes that remain, each with its first document."""
         while len(self.levels) > 1:

@@ -7,6 +7,10 @@ sorted levels that merge geometrically, and every merge finds the suffixes that
 both sides hold. Most repeats are settled there, by a hash over all bytes of a
 run of windows. Where only a part of a run can repeat, as at the ends of a
 passage, the bytes themselves are sent and each window is indexed.
+
+Suffixes are dealt by the gram they start with. A phrase found all over the table
+would send too much to one slice, so what starts with a frequent gram is dealt by a
+hash of all its bytes; equal windows still meet.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ from tillroll.sources import storage
 SLICE_BYTES = 1 << 23
 #: The filter of grams that need a closer look has 2**27 bits, 16 MB at any size of input. A fuller one sends more bytes.
 FILTER_BITS = 27
+#: A gram is frequent from about ``SAMPLE_OF * FREQUENT_SEEN`` runs on; one document in ``SAMPLE_OF`` is looked at.
+SAMPLE_OF, FREQUENT_SEEN = 1 << 10, 1 << 4
+#: Repeats that a task holds before it writes them out.
+HELD_REPEATS = 1 << 19
 _HALF = np.uint64(32)
 REPEATS = "bucket long, documents binary, keys binary, first binary, last binary"
 
@@ -62,6 +70,18 @@ def _distinct(places: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> np.ndarr
     return order[np.concatenate([[True], ~same])]
 
 
+def _is_frequent(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which ``grams`` are among the sorted ``frequent`` ones."""
+    if not len(frequent):
+        return np.zeros(len(grams), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
+
+
+def _places(grams: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Where in the suffixes' range, of 32 bits, each suffix is filed: by its gram, or by all its bytes if that is frequent."""
+    return np.where(_is_frequent(grams, frequent), (hashes >> _HALF).astype(np.uint32), grams)
+
+
 def _slice_of(places: np.ndarray, slices: int) -> np.ndarray:
     return (places.astype(np.uint64) * np.uint64(slices) >> _HALF).astype(np.int64)
 
@@ -75,6 +95,27 @@ def _split(column: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.array([_planes(p) for p in np.split(column, starts[1:])], pa.binary())
 
 
+def _windows(covered: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and number within its run of each window; ``covered`` holds the bytes of one run after the other."""
+    sizes = count + WINDOW - 1
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return window_hashes(eight_bytes(covered), np.repeat(np.cumsum(sizes) - sizes, count) + offset), offset.astype(np.uint8)
+
+
+def _frequent_grams(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the grams with so many runs that no single slice should take them, judged by a sample."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, runs in _scanned(batch):
+                grams, seen = np.unique(runs.gram[_distinct(runs.gram, runs.key, ids)], return_counts=True)
+                yield pa.record_batch([pa.array(grams.astype(np.int64)), pa.array(seen)], names=["gram", "seen"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_OF)) == 0)
+    seen = sample.mapInArrow(count, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen"))
+    return np.array(sorted(r[0] for r in seen.where(F.col("seen") >= FREQUENT_SEEN).collect()), np.uint32)
+
+
 def _repeat_rows(found: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
     """(document, key, first and last repeated window) dealt into rows by the bucket of the document."""
     documents, keys, first, last = (np.concatenate(c) for c in zip(*found))
@@ -98,7 +139,7 @@ def _by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     return groupby(rows, key=lambda row: row["slice"])
 
 
-def _whole_runs(texts: DataFrame, slices: int, buckets: int) -> DataFrame:
+def _whole_runs(texts: DataFrame, frequent: np.ndarray, slices: int, buckets: int) -> DataFrame:
     """Runs that repeat as a whole, as ``REPEATS`` rows; rows with bucket -1 - slice hold filter bits in ``keys``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,21 +147,27 @@ def _whole_runs(texts: DataFrame, slices: int, buckets: int) -> DataFrame:
             found = [(ids, runs.key, runs.gram) for ids, runs in _scanned(batch)]
             if found:
                 ids, keys, grams = (np.concatenate(c) for c in zip(*found))
-                rows = _distinct(grams, keys, ids)
-                numbers, starts = _cuts(grams[rows], slices)
+                places = _places(grams, keys, frequent)
+                rows = _distinct(places, keys, ids)
+                numbers, starts = _cuts(places[rows], slices)
                 parts = [_split(c[rows], starts) for c in (ids, keys, grams)]
                 yield pa.record_batch([pa.array(numbers), *parts], names=["slice", "documents", "keys", "grams"])
 
+    def repeated(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if found:
+            whole = [(d, k, np.zeros(len(k), np.uint8), np.full(len(k), 255, np.uint8)) for k, d, _ in found]
+            yield from _repeat_rows(whole, buckets)
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in _by_slice(batches):
             family = IndexFamily()
             for row in rows:
                 family.add(*(_from_planes(row[c], k) for c, k in (("keys", "<u8"), ("documents", "<i8"), ("grams", "<u4"))))
+                yield from repeated(family.take_repeats(HELD_REPEATS))
             keys, _, grams = family.finish()
-            if family.repeats:
-                whole = [(d, k, np.zeros(len(k), np.uint8), np.full(len(k), 255, np.uint8)) for k, d, _ in family.repeats]
-                yield from _repeat_rows(whole, buckets)
-            grams, runs = np.unique(grams[np.unique(keys, return_index=True)[1]], return_counts=True)
+            yield from repeated(family.take_repeats())
+            grams = grams[np.unique(keys, return_index=True)[1]]
+            grams, runs = np.unique(grams[_slice_of(grams, slices) == number], return_counts=True)
             several = (grams[runs > 1] >> np.uint32(32 - FILTER_BITS)).astype(np.int64)
             bits = np.zeros(((1 << FILTER_BITS) // slices // 8 + 2) * 8, np.uint8)
             bits[several - _first_bit(number, slices)] = 1
@@ -137,19 +184,22 @@ def _first_bit(number: int, slices: int) -> int:
     return (-(-(number << 32) // slices) >> (32 - FILTER_BITS)) // 8 * 8
 
 
-def _gram_filter(runs: DataFrame, slices: int) -> np.ndarray:
-    """One bit for each range of gram hashes: whether a gram in it is found in different runs."""
+def _gram_filter(runs: DataFrame, frequent: np.ndarray, slices: int) -> np.ndarray:
+    """One bit for each range of gram hashes: whether a gram in it is frequent or found in different runs."""
     bits = np.zeros((1 << FILTER_BITS) // 8 + 16, np.uint8)
     for row in runs.where("bucket < 0").select("bucket", "keys").toLocalIterator():
         first = _first_bit(-1 - row[0], slices) // 8
         own = np.frombuffer(row[1], np.uint8)[: len(bits) - first]
         bits[first : first + len(own)] |= own
+    places = (frequent >> np.uint32(32 - FILTER_BITS)).astype(np.int64)
+    np.bitwise_or.at(bits, places >> 3, (128 >> (places & 7)).astype(np.uint8))
     return bits
 
 
-def _part_runs(texts: DataFrame, bits: np.ndarray, slices: int, buckets: int) -> DataFrame:
+def _part_runs(texts: DataFrame, bits: np.ndarray, frequent: np.ndarray, slices: int, buckets: int) -> DataFrame:
     """Repeated windows of the runs that ``bits`` let through, as ``REPEATS`` rows."""
     shared = texts.sparkSession.sparkContext.broadcast(bits)
+    names = ["slice", "hashed", "documents", "keys", "windows", "covered"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,35 +209,55 @@ def _part_runs(texts: DataFrame, bits: np.ndarray, slices: int, buckets: int) ->
                 if not len(rows):
                     continue
                 rows = rows[_distinct(runs.gram[rows], runs.key[rows], ids[rows])]
-                ids, runs = ids[rows], runs.chosen(rows)
-                numbers, starts = _cuts(runs.gram, slices)
-                sizes = runs.windows + WINDOW - 1
-                within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                covered = runs.data[np.repeat(runs.at, sizes) + within]
-                ends = np.append((np.cumsum(sizes) - sizes)[starts], sizes.sum())
-                columns = [
-                    pa.array(numbers),
-                    *(_split(c, starts) for c in (ids, runs.key)),
-                    pa.array([p.tobytes() for p in np.split(runs.windows.astype(np.uint8), starts[1:])], pa.binary()),
-                    pa.array([covered[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
-                ]
-                yield pa.record_batch(columns, names=["slice", "documents", "keys", "windows", "covered"])
+                # Of equal runs, those of later documents are known to repeat as a whole.
+                rows = rows[np.concatenate([[True], runs.key[rows[1:]] != runs.key[rows[:-1]]])]
+                often = _is_frequent(runs.gram[rows], frequent)
+                for part, send_part in ((rows[~often], send_bytes), (rows[often], send_hashes)):
+                    if len(part):
+                        yield send_part(ids[part], runs.chosen(part))
+
+    def covered_bytes(runs: Runs) -> np.ndarray:
+        sizes = runs.windows + WINDOW - 1
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return runs.data[np.repeat(runs.at, sizes) + within]
+
+    def send_bytes(ids: np.ndarray, runs: Runs) -> pa.RecordBatch:
+        numbers, starts = _cuts(runs.gram, slices)
+        covered, sizes = covered_bytes(runs), runs.windows + WINDOW - 1
+        ends = np.append((np.cumsum(sizes) - sizes)[starts], sizes.sum())
+        columns = [_split(c, starts) for c in (ids, runs.key, runs.windows.astype(np.uint8))]
+        columns.append(pa.array([covered[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
+        return pa.record_batch([pa.array(numbers), pa.array([False] * len(numbers)), *columns], names=names)
+
+    def send_hashes(ids: np.ndarray, runs: Runs) -> pa.RecordBatch:
+        hashes, offset = _windows(covered_bytes(runs), runs.windows)
+        order = np.argsort(hashes)
+        run = np.repeat(np.arange(len(ids)), runs.windows)[order]
+        numbers, starts = _cuts(hashes[order] >> _HALF, slices)
+        columns = [_split(c, starts) for c in (ids[run], runs.key[run], offset[order], hashes[order])]
+        return pa.record_batch([pa.array(numbers), pa.array([True] * len(numbers)), *columns], names=names)
+
+    def repeated(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if found:
+            yield from _repeat_rows([(d, k, o, o) for _, d, k, o in found], buckets)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _by_slice(batches):
             family = IndexFamily()
             for row in rows:
-                count = np.frombuffer(row["windows"], np.uint8).astype(np.int64)
-                sizes, eights = count + WINDOW - 1, eight_bytes(np.frombuffer(row["covered"], np.uint8))
-                offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                hashes = window_hashes(eights, np.repeat(np.cumsum(sizes) - sizes, count) + offset)
-                ids, keys = (np.repeat(_from_planes(row[c], k), count) for c, k in (("documents", "<i8"), ("keys", "<u8")))
-                family.add(hashes, ids, keys, offset.astype(np.uint8))
+                ids, keys = _from_planes(row["documents"], "<i8"), _from_planes(row["keys"], "<u8")
+                if row["hashed"]:
+                    hashes, offset = _from_planes(row["covered"], "<u8"), np.frombuffer(row["windows"], np.uint8)
+                else:
+                    count = np.frombuffer(row["windows"], np.uint8).astype(np.int64)
+                    hashes, offset = _windows(np.frombuffer(row["covered"], np.uint8), count)
+                    ids, keys = np.repeat(ids, count), np.repeat(keys, count)
+                family.add(hashes, ids, keys, offset)
+                yield from repeated(family.take_repeats(HELD_REPEATS))
             family.finish()
-            if family.repeats:
-                yield from _repeat_rows([(d, k, o, o) for _, d, k, o in family.repeats], buckets)
+            yield from repeated(family.take_repeats())
 
-    kinds = "slice long, documents binary, keys binary, windows binary, covered binary"
+    kinds = "slice long, hashed boolean, documents binary, keys binary, windows binary, covered binary"
     return texts.mapInArrow(send, kinds).repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, REPEATS)
 
 
@@ -205,9 +275,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = buckets = size // SLICE_BYTES + 1
     folder = storage.new_run_folder(spark, "repeats")
-    _whole_runs(texts, slices, buckets).write.parquet(f"{folder}/whole")
+    frequent = _frequent_grams(texts)
+    _whole_runs(texts, frequent, slices, buckets).write.parquet(f"{folder}/whole")
     whole = spark.read.schema(REPEATS).parquet(f"{folder}/whole")
-    _part_runs(texts, _gram_filter(whole, slices), slices, buckets).write.parquet(f"{folder}/parts")
+    _part_runs(texts, _gram_filter(whole, frequent, slices), frequent, slices, buckets).write.parquet(f"{folder}/parts")
     repeats = whole.where("bucket >= 0").unionByName(spark.read.schema(REPEATS).parquet(f"{folder}/parts"))
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
