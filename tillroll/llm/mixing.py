@@ -1,84 +1,57 @@
 """Interleaving the documents of several sources at target weights by Pfair scheduling.
 
-Each source's documents form blocks of equal size. In a cycle of ``slots``
-blocks, a source with ``share`` of them may place its block j no earlier than
-slot ``floor(j * slots / share)`` and must before ``ceil((j + 1) * slots / share)``.
-Always taking the allowed block with the earliest deadline meets every deadline,
-so after any number of slots no source is a whole block off its weight. The
-schedule repeats from cycle to cycle, so it is worked out once and every
-document finds its slot by arithmetic.
+Each source's documents form blocks of equal size. A source whose weight is the
+part ``w`` of all weights may place its block j no earlier than slot
+``floor(j / w)`` and must before ``ceil((j + 1) / w)``. Always taking the allowed
+block with the earliest deadline meets every deadline, so after any number of
+slots no source is a whole block off its weight. Weights are taken as exact
+fractions, so no rounding adds up over a long mix.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
-CYCLE_SLOTS = 1_000
 GROUP_BYTES = 1 << 23
 
 
-def cycle_shares(weights: dict, slots: int) -> dict:
-    """Whole numbers of slots in proportion to ``weights``, at least one each; their sum is the cycle."""
-    total = sum(weights.values())
-    shares = {source: max(1, int(slots * w / total)) for source, w in weights.items()}
-    short = sorted(weights, key=lambda s: (shares[s] - slots * weights[s] / total, str(s)))
-    for source in short[: max(0, slots - sum(shares.values()))]:
-        shares[source] += 1
-    return shares
+def schedule(blocks: dict, weights: dict) -> Iterator[tuple]:
+    """(source, block) of every slot in turn, given each source's number of blocks.
 
-
-def cycle_schedule(shares: dict) -> dict:
-    """The slots of each source's blocks in one cycle, by earliest deadline first."""
-    slots = sum(shares.values())
-    rank = {source: i for i, source in enumerate(sorted(shares, key=str))}
-    placed: dict = {source: [] for source in shares}
-    releases = [(0, rank[source], source) for source in shares]
-    heapq.heapify(releases)
-    ready: list = []
-    for slot in range(slots):
-        while releases and releases[0][0] <= slot:
-            _, order, source = heapq.heappop(releases)
-            deadline = -(-(len(placed[source]) + 1) * slots // shares[source])
-            heapq.heappush(ready, (deadline, order, source))
-        _, order, source = heapq.heappop(ready)
-        placed[source].append(slot)
-        if len(placed[source]) < shares[source]:
-            heapq.heappush(releases, (len(placed[source]) * slots // shares[source], order, source))
-    return placed
-
-
-def phases(blocks: dict, weights: dict, slots: int) -> list[tuple]:
-    """(source, first block, block after the last, share, first slot, slots, cycle) for each stretch of the mix.
-
-    A stretch lasts until a source has no blocks left; the rest then go on with
-    their weights in the same proportions, so every block is placed.
+    When a source has no blocks left, the rest go on from there with their
+    weights in the same proportions, so every block is placed.
     """
-    done, rows, at = dict.fromkeys(blocks, 0), [], 0
-    left = {source for source, n in blocks.items() if n}
+    done = dict.fromkeys(blocks, 0)
+    left = sorted((source for source, n in blocks.items() if n), key=str)
     while left:
-        shares = cycle_shares({s: weights[s] for s in left}, max(slots, len(left)))
-        placed, length = cycle_schedule(shares), sum(shares.values())
-        cycles = min(-(-(blocks[s] - done[s]) // shares[s]) for s in left)
-        for source in sorted(left, key=str):
-            end = min(blocks[source], done[source] + cycles * shares[source])
-            rows.append((source, done[source], end, shares[source], at, length, placed[source]))
-            done[source] = end
-        at += cycles * length
-        left = {s for s in left if done[s] < blocks[s]}
-    return rows
-
-
-def interleave(
-    documents: DataFrame,
-    weigh: Callable[[dict], dict],
-    block_bytes: int = BLOCK_BYTES,
-    slots: int = CYCLE_SLOTS,
-) -> DataFrame:
+        total = sum(Fraction(weights[source]) for source in left)
+        apart = [(total / Fraction(weights[source])).as_integer_ratio() for source in left]
+        placed, slot, ready = [0] * len(left), 0, []
+        releases = [(0, i) for i in range(len(left))]
+        while True:
+            while releases and releases[0][0] <= slot:
+                _, i = heapq.heappop(releases)
+                slots, per = apart[i]
+                heapq.heappush(ready, (-(-(placed[i] + 1) * slots // per), i))
+            _, i = heapq.heappop(ready)
+            yield left[i], done[left[i]]
+            done[left[i]] += 1
+            placed[i] += 1
+            slot += 1
+            if done[left[i]] == blocks[left[i]]:
+                break
+            slots, per = apart[i]
+            heapq.heappush(releases, (placed[i] * slots // per, i))
+        del left[i]
+
+
+def interleave(documents: DataFrame, weigh: Callable[[dict], dict], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``documents`` with ``mix_block`` and ``mix_slot``: sorting by the slot gives the mix.
 
     ``weigh`` gets the bytes of text of each source and returns its positive
@@ -86,8 +59,8 @@ def interleave(
     All rows stay, each once: a source that runs out early leaves its share to
     the others. A null source is a source of its own; null and empty texts take
     no room and go with the block they fall in. Existing columns of the two new
-    names are replaced. Per-source totals, one row a
-    source, are all that reaches the driver.
+    names are replaced. The driver gets one total for each source and
+    plans one slot for each block.
     """
     spark = documents.sparkSession
     documents = documents.drop("mix_block", "mix_slot")
@@ -115,19 +88,12 @@ def interleave(
     )
     blocks = {source: size // block_bytes + 1 for source, size in totals.items()}
     plan = spark.createDataFrame(
-        [(row,) for row in phases(blocks, weigh(totals), slots)] if totals else [],
-        "_mix_plan struct<source:string,first:long,after:long,share:long,at:long,cycle:long,places:array<long>>",
-    )
-    # The plan has at most one row for each pair of sources, so it is small enough to broadcast.
-    in_stretch = (F.col("mix_block") >= F.col("_mix_plan.first")) & (F.col("mix_block") < F.col("_mix_plan.after"))
-    slot = """
-        _mix_plan.at + (mix_block - _mix_plan.first) div _mix_plan.share * _mix_plan.cycle
-        + element_at(_mix_plan.places, cast((mix_block - _mix_plan.first) % _mix_plan.share + 1 as int))"""
-    return (
-        placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_mix_plan.source")) & in_stretch)
-        .withColumn("mix_slot", F.expr(slot))
-        .select(*documents.columns, "mix_block", "mix_slot")
+        [(*block, slot) for slot, block in enumerate(schedule(blocks, weigh(totals)))] if totals else [],
+        "_mix_source string, _mix_number long, mix_slot long",
     )
+    # The plan has one short row for each block of text, so it is small enough to broadcast.
+    same_block = F.col("source").eqNullSafe(F.col("_mix_source")) & (F.col("mix_block") == F.col("_mix_number"))
+    return placed.join(F.broadcast(plan), same_block).select(*documents.columns, "mix_block", "mix_slot")
 
 
 def tempered(power: float) -> Callable[[dict], dict]:
