@@ -34,14 +34,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, written in the order in which training should read them."""
-    mixed = mixing.interleave(docs, queries.source_weights)
-    return mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "doc_id").select(*docs.columns)
+    """Every document with ``mix_slot``, its place in the order in which training should read them."""
+    return mixing.interleave(docs, queries.source_weights).drop("mix_block")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs, queries.tokenizer_file())
+    """Where each piece of each document lies in the training sequences, which follow the mix."""
+    # Files are read back in any order, so the slots decide.
+    in_order = docs.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "doc_id")
+    return packing.pack_documents(in_order, queries.tokenizer_file())
 
 
 STAGES = [
