@@ -1,3 +1,6 @@
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
@@ -18,6 +21,13 @@ def test_held_out_texts_are_told_apart(spark):
     assert scored.where("(toxicity >= 0.3) <> (toxic = 1)").count() == 0
 
 
+def test_drawing_fewer_of_a_class_does_not_raise_the_scores(spark):
+    documents = marked_documents(spark)
+    sample = toxicity.training_sample(documents.drop("toxic"), documents.select("doc_id", "toxic"), 150, 90)
+    raised = toxicity.train(sample.select("text", "toxic")).intercept - toxicity.train(sample).intercept
+    assert raised == pytest.approx(math.log(450 / 90))
+
+
 def test_odd_texts_get_a_score(spark, odd_documents):
     documents = marked_documents(spark)
     labels = documents.select("doc_id", "toxic").union(spark.createDataFrame([(None, 1), (1, None), (0, 1)], "doc_id long, toxic int"))

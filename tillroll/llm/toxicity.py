@@ -42,6 +42,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, toxic_rows: int, ot
 
     ``labels`` holds ``doc_id`` and ``toxic``. Rows with a null in either are
     left out; a document labelled twice counts as toxic if one label says so.
+    ``stands_for`` tells how many labelled documents of its class each row stands for.
     """
     marked = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -49,10 +50,15 @@ def training_sample(documents: DataFrame, labels: DataFrame, toxic_rows: int, ot
         .agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
         .withColumn("draw", F.xxhash64("doc_id"))
     )
-    drawn = marked.where("toxic = 1").orderBy("draw", "doc_id").limit(toxic_rows)
-    drawn = drawn.unionByName(marked.where("toxic = 0").orderBy("draw", "doc_id").limit(other_rows))
+    labelled = dict(marked.groupBy("toxic").count().collect())
+
+    def draw(toxic: int, most: int) -> DataFrame:
+        rows = marked.where(F.col("toxic") == toxic).orderBy("draw", "doc_id").limit(most)
+        return rows.withColumn("stands_for", F.lit(max(1.0, labelled.get(toxic, 0) / most)))
+
+    drawn = draw(1, toxic_rows).unionByName(draw(0, other_rows))
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-    return texts.join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id")
+    return texts.join(F.broadcast(drawn.select("doc_id", "toxic", "stands_for")), "doc_id")
 
 
 def train(
@@ -70,16 +76,20 @@ def train(
     in fewer than ``min_texts`` texts, or whose log-count ratio is below
     ``min_ratio`` either way, take no part. A sample without both classes
     gives a model that scores every text with the share of toxic rows.
+
+    If the sample has ``stands_for``, the same for all rows of a class, the intercept
+    is set for the classes' shares among all labelled texts. So scores don't depend
+    on how many rows of each class were drawn.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [present_ngrams(t, lengths, bits) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch(
-                {"toxic": batch.column("toxic"), "ngrams": pa.array([f.tobytes() for f in found], pa.binary())}
-            )
+            ngrams = pa.array([f.tobytes() for f in found], pa.binary())
+            yield pa.record_batch({"toxic": batch.column("toxic"), "stands_for": batch.column("stands_for"), "ngrams": ngrams})
 
-    rows = sample.select("toxic", "text").mapInArrow(extract, "toxic int, ngrams binary").toArrow()
+    stands_for = F.col("stands_for") if "stands_for" in sample.columns else F.lit(1.0).alias("stands_for")
+    rows = sample.select("toxic", stands_for, "text").mapInArrow(extract, "toxic int, stands_for double, ngrams binary").toArrow()
     y = np.array(rows.column("toxic").to_pylist(), np.float64)
     found = [np.frombuffer(n.as_buffer(), np.int32) for n in rows.column("ngrams")]
     size = 1 << bits
@@ -98,6 +108,8 @@ def train(
     column, text = np.concatenate(columns), np.repeat(np.arange(len(y), dtype=np.int32), [len(c) for c in columns])
     value = ratio[used].astype(np.float32)[column]
     weight, intercept = _logistic(column, text, value, y, len(used), penalty, steps)
+    each = np.array(rows.column("stands_for").to_pylist())
+    intercept += float(np.log(each[y == 1].mean() / each[y == 0].mean()))
     weights = np.zeros(size, np.float32)
     weights[used] = weight * ratio[used]
     return ToxicityModel(weights, intercept, lengths, bits)
