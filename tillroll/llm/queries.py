@@ -7,12 +7,27 @@ identifiers and checksums from the operator's full output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import code_search, exact_search, mixing, packing, pii, quality, repeats, simhash, tokenfiles, toxicity
+from tillroll.llm import (
+    code_search,
+    conversations,
+    exact_search,
+    infilling,
+    mixing,
+    packing,
+    pii,
+    quality,
+    repeats,
+    shards,
+    simhash,
+    tokenfiles,
+    toxicity,
+)
 from tillroll.sources import storage
 
 TOXIC_FROM = 0.3
@@ -134,3 +149,45 @@ def graded_documents(spark: SparkSession, source: str) -> DataFrame:
     model = quality.train(documents.join(F.broadcast(rated), "doc_id"), top_grade=2)
     graded = quality.add_grades(documents, model)
     return graded.select("doc_id", "expected_grade", "top_probability", (F.col("expected_grade") >= 1).alias("selected"))
+
+
+def sharded_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Store all documents as 24 shards of equal row counts, and list what their files hold."""
+    documents, folder = table(spark, source, "documents"), storage.new_run_folder(spark, "shards")
+    shards.write_shards(documents, ["lang", "source", "n_chars"], 24, folder)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return shards.read_shards(spark, folder, documents.schema).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def filled_in_middle(spark: SparkSession, source: str) -> DataFrame:
+    """How each document was cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    moved = infilling.fill_in_middle(table(spark, source, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id",
+        F.col("fim_words").alias("n"),
+        F.col("fim_form").alias("form"),
+        F.col("fim_prefix_chars").alias("prefix_chars"),
+        F.col("fim_middle_chars").alias("middle_chars"),
+        F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infilling.original_text().cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of every conversation in ``turns``."""
+    audits = storage.cut_lineage(turns.sparkSession, conversations.audit(turns))
+    found = conversations.digests(conversations.repaired_turns(turns, audits))
+    nothing = F.lit(hashlib.sha256().hexdigest())
+    return (
+        audits.drop("signs")
+        .join(found, audits.conv_id.eqNullSafe(found.conv_id), "left")
+        .select(*[audits[c] for c in audits.columns if c != "signs"], F.coalesce("repaired_sha256", nothing).alias("repaired_sha256"))
+    )
