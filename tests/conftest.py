@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = ["order_feed", "order_files", "products", "stores", "categories"]
+SOURCE_TABLES = ["order_feed", "order_files", "catalogue_files", "products", "stores", "categories"]
 
 
 def data_dir(name: str) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir
-from tillroll.plans import analytics, core, lakejobs, marts, quality, raw
+from tillroll.plans import analytics, catalogue, core, lakejobs, marts, quality, raw, restatements
 from tillroll.plans.expected_sql import EXPECTED_SQL
 
 JOBS = {
@@ -58,6 +58,8 @@ JOBS = {
     "store_missing_days": analytics.store_missing_days,
     "like_for_like_sales": analytics.like_for_like_sales,
     "suspected_stockouts": analytics.suspected_stockouts,
+    "orphan_key_repair": catalogue.orphan_key_repair,
+    "restated_days": restatements.restated_days,
     "bronze_landing": raw.bronze_landing,
     "gold_refresh": lakejobs.gold_refresh,
     "csv_snapshot": lakejobs.csv_snapshot,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import feed, item, products, stores
 from tillroll.plans import refresh
 from tillroll.sources import lake as lk
-from tillroll.sources import storage
+from tillroll.sources import snapshots, storage
 
 
 def _rows():
@@ -120,3 +120,33 @@ def test_marts_can_count_repeats_once_and_leave_out_unknown_keys(spark):
         totals[once, known] = _overall(spark, lake)[20260105][0]
     assert totals == {(False, False): 1160, (True, False): 1140, (False, True): 60, (True, True): 40}
     assert [r.date_id for r in spark.read.parquet(lake.calendar).collect()] == [20260105]
+
+
+def test_any_store_id_survives_export_and_reading_back(spark):
+    dest = storage.new_run_folder(spark, "snapshot-test")
+    ids = ["a,b", 'say "hi"', '"', "two\nlines", "back\\slash", " padded ", None, "S1"]
+    mart = spark.createDataFrame([(20260105, i, 10) for i in ids], "date_id int, store_id string, daily_store_revenue long")
+    snapshots.export_mart(mart, "daily_store_revenue", dest)
+    got = snapshots.read_snapshots(spark, dest, "daily_store_revenue").collect()
+    assert [tuple(r) for r in got] == [("daily_store_revenue", 20260105, "store_id,daily_store_revenue", 8, 80)]
+    options = {"header": True, "multiLine": True, **snapshots.QUOTING}
+    back = spark.read.schema("store_id string, revenue long").csv(f"{dest}/dt=20260105", **options)
+    assert {r.store_id for r in back.collect()} == set(ids)
+
+
+def test_corrections_empty_all_stale_partitions_in_one_write(spark, monkeypatch):
+    lake = lk.Lake(storage.new_run_folder(spark, "lake-test"))
+    rows = [(f"O{d}", "S1", f"2026-01-{d:02d} 10:00:00", [item("P1", 1, 10)], 20260131, "a") for d in range(1, 29)]
+    f, p, s = feed(spark, rows), products(spark), stores(spark)
+    refresh.load_batches(spark, lake, f, p, s)
+    writes = []
+    monkeypatch.setattr(lk, "write_fact", lambda fact, path, write=lk.write_fact: (writes.append(path), write(fact, path)))
+    # The first attempt fails before it cleans up; the second still finds what to clean.
+    monkeypatch.setattr(lk, "empty_fact_partitions", lambda *_, empty=lk.empty_fact_partitions: writes.append("failed"))
+    refresh.load_batches(spark, lake, f.where("order_id = 'O7'"), p, s)
+    monkeypatch.undo()
+    # One write of sales and one to clean up, however many days became stale.
+    assert len(writes) == 2 and "failed" in writes
+    refresh.load_batches(spark, lake, f.where("order_id = 'O7'"), p, s)
+    assert _overall(spark, lake) == {20260107: (10, 1)}
+    assert lk.partition_pairs(spark, lake.fact, [20260131]) == {(20260107, 20260131)}

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.dimensions import with_store
 from tillroll.operators.facts import dated_fact
 from tillroll.sources import storage
 
@@ -90,3 +91,20 @@ def heavy_hitters(fact: DataFrame, share: float = 0.005) -> DataFrame:
         .where(F.col("units") >= F.lit(share) * F.col("all_units"))
         .select("product_id", F.col("units").cast("double").alias("approx_units"))
     )
+
+
+def daily_sketches(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per day and store: small summaries of the distinct orders and products, which can be united later."""
+    return (
+        dated_fact(fact)
+        .groupBy("date_id", "store_id")
+        .agg(F.hll_sketch_agg("order_id", lg_k).alias("orders"), F.hll_sketch_agg("product_id", lg_k).alias("products"))
+    )
+
+
+def distinct_by_city(sketches: DataFrame, stores: DataFrame) -> DataFrame:
+    """Distinct orders and products per city over all days of ``sketches``, each value counted once."""
+    united = with_store(sketches, stores).groupBy("city").agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).cast("double").alias(f"approx_{c}") for c in ("orders", "products")]
+    )
+    return united.select("city", "approx_orders", F.coalesce("approx_products", F.lit(0.0)).alias("approx_products"))

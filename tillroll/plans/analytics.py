@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analytics, marts
+from tillroll.operators import analytics, drivers, levels, marts
 from tillroll.plans.core import feed_fact, order_lines
 from tillroll.sources import tables
 
@@ -113,3 +113,14 @@ def like_for_like_sales(spark: SparkSession, source: str) -> DataFrame:
 def suspected_stockouts(spark: SparkSession, source: str) -> DataFrame:
     """Sales gaps per store and product that chance doesn't explain."""
     return analytics.suspected_stockouts(feed_fact(spark, source))
+
+
+def revenue_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """For every day, the few cities, stores and categories behind its change from a week earlier."""
+    products, stores = tables.products(spark, source), tables.stores(spark, source)
+    return drivers.change_drivers(marts.category_sales(feed_fact(spark, source), products, stores))
+
+
+def store_level_shifts(spark: SparkSession, source: str) -> DataFrame:
+    """When each store's share of all sales moved to a lasting new level."""
+    return levels.store_level_shifts(_store_revenue(spark, source))

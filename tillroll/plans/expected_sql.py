@@ -592,6 +592,61 @@ SUSPECTED_STOCKOUTS_SQL = _with(
     FROM gaps JOIN rate USING (store_id, product_id) WHERE pow(1 - s / n, days) < 0.001"""
 )
 
+PRICE_ELASTICITY_SQL = _with(
+    """, weeks AS (
+        SELECT product_id, sum(quantity) AS units, sum(order_amount) / sum(quantity) AS price
+        FROM (SELECT *, strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS d FROM dated WHERE product_id IS NOT NULL)
+        GROUP BY product_id, d - CAST(dayofweek(d) AS INTEGER)
+    ),
+    fitted AS (
+        SELECT product_id, count(*) AS weeks, regr_sxx(ln(units), ln(price)) AS sxx, regr_sxy(ln(units), ln(price)) AS sxy,
+               regr_syy(ln(units), ln(price)) AS syy, min(units) = max(units) AS flat
+        FROM weeks GROUP BY product_id HAVING count(*) >= 10 AND min(price) < max(price)
+    )
+    SELECT product_id, weeks, CASE WHEN flat THEN 0 ELSE sxy / sxx END AS elasticity,
+           CASE WHEN flat THEN 0 ELSE sqrt(greatest(syy - sxy * sxy / sxx, 0) / (weeks - 2) / sxx) END AS std_error
+    FROM fitted"""
+)
+
+_PLAIN_KEY = "translate(trim({0}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+ORPHAN_KEY_REPAIR_SQL = _with(
+    f""", known AS (
+        SELECT DISTINCT 'product' AS dimension, product_id AS id FROM products
+        UNION SELECT 'store', store_id FROM stores
+    ),
+    used AS (
+        SELECT 'product' AS dimension, product_id AS key, count(*) AS row_count FROM fact GROUP BY product_id
+        UNION ALL SELECT 'store', store_id, count(*) FROM fact GROUP BY store_id
+    ),
+    orphan AS (SELECT * FROM used WHERE key IS NOT NULL AND (dimension, key) NOT IN (SELECT (dimension, id) FROM known)),
+    pairs AS (
+        SELECT o.dimension, o.key, k.id, levenshtein({_PLAIN_KEY.format('o.key')}, {_PLAIN_KEY.format('k.id')}) AS distance
+        FROM orphan o JOIN known k ON o.dimension = k.dimension
+    ),
+    nearest AS (SELECT dimension, key, min(distance) AS distance FROM pairs GROUP BY ALL HAVING min(distance) <= 1)
+    SELECT o.dimension, o.key, any_value(row_count) AS row_count, count(id) AS candidates,
+           CASE WHEN count(id) = 1 THEN min(id) END AS proposed_key
+    FROM orphan o LEFT JOIN (SELECT * FROM pairs SEMI JOIN nearest USING (dimension, key, distance)) p
+        ON p.dimension = o.dimension AND p.key = o.key
+    GROUP BY o.dimension, o.key"""
+)
+
+# The state after every batch, spelled out for each store on each day that the batch touched.
+RESTATED_DAYS_SQL = _with(
+    """, touched AS (SELECT DISTINCT date_id, batch_id FROM dated),
+    states AS (
+        SELECT t.batch_id, t.date_id, d.store_id,
+               sum(order_amount) FILTER (d.batch_id < t.batch_id) AS old_revenue, sum(order_amount) AS new_revenue
+        FROM touched t JOIN dated d ON d.date_id = t.date_id AND d.batch_id <= t.batch_id GROUP BY ALL
+    )
+    SELECT batch_id, date_id, store_id, CAST(old_revenue AS BIGINT) AS old_revenue, CAST(new_revenue AS BIGINT) AS new_revenue
+    FROM states WHERE old_revenue IS DISTINCT FROM new_revenue
+        AND batch_id > (SELECT min(batch_id) FROM touched f WHERE f.date_id = states.date_id)"""
+)
+
+EXPECTED_SQL["orphan_key_repair"] = ORPHAN_KEY_REPAIR_SQL
+EXPECTED_SQL["restated_days"] = RESTATED_DAYS_SQL
 EXPECTED_SQL["verified_refresh"] = VERIFIED_REFRESH_SQL
 EXPECTED_SQL["like_for_like_sales"] = LIKE_FOR_LIKE_SALES_SQL
 EXPECTED_SQL["suspected_stockouts"] = SUSPECTED_STOCKOUTS_SQL

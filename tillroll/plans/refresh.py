@@ -147,7 +147,8 @@ def load_batches_of(
     stale = before - now
     days = {d for d, _ in before | now if d is not None}
     refresh_days(spark, lake, days, products, stores, exclude=stale, rules=rules)
-    storage.empty_folders(spark, [lk.fact_partition_path(lake.fact, day, batch) for day, batch in stale])
+    if stale:
+        lk.empty_fact_partitions(spark, lake.fact, stale)
     return days
 
 

@@ -38,6 +38,16 @@ ORDER_FILES = T.StructType(
     ]
 )
 
+# One landing of a raw catalogue file; the body is CSV text with a header line.
+CATALOGUE_FILES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("catalogue", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # An order object inside a raw day file.
 RAW_ORDER = T.StructType(
     [
@@ -100,6 +110,7 @@ ORDER_LINE_COLUMNS = [
 TABLES = {
     "order_feed": ORDER_FEED,
     "order_files": ORDER_FILES,
+    "catalogue_files": CATALOGUE_FILES,
     "products": PRODUCTS,
     "stores": STORES,
     "categories": CATEGORIES,

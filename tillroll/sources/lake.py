@@ -79,8 +79,8 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The fact with ``date_id`` and ``batch_id`` restored from the folder names."""
-    return spark.read.schema(schemas.FACT).parquet(path).select(*schemas.FACT_COLUMNS)
+    """The fact with ``date_id`` and ``batch_id`` restored from the folder names, without emptied partitions."""
+    return spark.read.schema(schemas.FACT).parquet(path).where("quantity is not null").select(*schemas.FACT_COLUMNS)
 
 
 def read_fact_days(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
@@ -90,7 +90,18 @@ def read_fact_days(spark: SparkSession, path: str, first: int, last: int) -> Dat
 
 def write_daily_mart(mart: DataFrame, path: str) -> None:
     """Write a daily mart, replacing only the days it holds."""
-    _dynamic_overwrite(mart.hint("rebalance", "date_id"), path, ["date_id"])
+    _dynamic_overwrite(storage.spread_by(mart, "date_id"), path, ["date_id"])
+
+
+def write_daily_sketches(sketches: DataFrame, path: str) -> None:
+    """Write the summaries of distinct values, replacing only the days they hold."""
+    _dynamic_overwrite(storage.spread_by(sketches, "date_id"), path, ["date_id"])
+
+
+def read_daily_sketches(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
+    """The summaries of the days ``first``..``last``; only those partitions are read."""
+    schema = "store_id string, orders binary, products binary, date_id int"
+    return spark.read.schema(schema).parquet(path).where(F.col("date_id").between(first, last))
 
 
 def read_mart(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -109,38 +120,22 @@ def write_file_status(status: DataFrame, path: str) -> None:
 
 
 def partition_pairs(spark: SparkSession, fact_path: str, batches: Iterable[int]) -> set[tuple[int | None, int]]:
-    """(date_id, batch_id) partitions of the given batches that hold data in the fact.
+    """(date_id, batch_id) partitions of the given batches that hold sales; only those batches are read."""
+    if not storage.path_exists(spark, fact_path):
+        return set()
+    held = read_fact(spark, fact_path).where(F.col("batch_id").isin(list(batches)))
+    return {(r.date_id, r.batch_id) for r in held.select("date_id", "batch_id").distinct().collect()}
+
 
-    A metadata listing on the driver: it touches folder names, never rows.
+def empty_fact_partitions(spark: SparkSession, fact_path: str, pairs: Iterable[tuple[int | None, int]]) -> None:
+    """Replace partitions by one row each without any values, all in a single write.
+
+    ``read_fact`` leaves such rows out: a sale always has a quantity.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(fact_path)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return set()
-    wanted = {int(b) for b in batches}
-    pairs = set()
-    for day_status in fs.listStatus(base):
-        name = day_status.getPath().getName()
-        if not day_status.isDirectory() or not name.startswith("date_id="):
-            continue
-        raw = name.split("=", 1)[1]
-        day = None if raw == "__HIVE_DEFAULT_PARTITION__" else int(raw)
-        for batch_status in fs.listStatus(day_status.getPath()):
-            bname = batch_status.getPath().getName()
-            if batch_status.isDirectory() and bname.startswith("batch_id="):
-                batch = int(bname.split("=", 1)[1])
-                if batch in wanted and any(
-                    not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(batch_status.getPath())
-                ):
-                    pairs.add((day, batch))
-    return pairs
-
-
-def fact_partition_path(fact_path: str, day: int | None, batch: int) -> str:
-    day_text = "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
-    return f"{fact_path}/date_id={day_text}/batch_id={batch}"
+    keys = spark.createDataFrame(list(pairs), "date_id int, batch_id int")
+    values = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FACT if f.name not in FACT_PARTITIONS]
+    no_sales = keys.select("*", *values).select(*schemas.FACT_COLUMNS)
+    _dynamic_overwrite(storage.spread_by(no_sales, "date_id"), fact_path, FACT_PARTITIONS)
 
 
 def mart_days(spark: SparkSession, path: str) -> set[int]:

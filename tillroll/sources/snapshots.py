@@ -21,6 +21,9 @@ SNAPSHOT_LAYOUT = {
     "daily_overall_sales": (["total_sales", "total_quantity"], [], 0),
 }
 
+#: A quote within a value is doubled, as spreadsheets expect.
+QUOTING = {"quote": '"', "escape": '"'}
+
 
 def export_mart(mart: DataFrame, name: str, dest: str) -> None:
     """Write the days that ``mart`` holds, replacing their files; other days keep theirs."""
@@ -28,10 +31,9 @@ def export_mart(mart: DataFrame, name: str, dest: str) -> None:
     columns, order, _ = SNAPSHOT_LAYOUT[name]
     fresh = f"{dest}/_{name}-{uuid.uuid4().hex[:12]}"
     (
-        mart.select(F.col("date_id").alias("dt"), *columns)
-        .repartition("dt")
+        storage.spread_by(mart.select(F.col("date_id").alias("dt"), *columns), "dt")
         .sortWithinPartitions("dt", *order)
-        .write.option("header", True)
+        .write.options(header=True, **QUOTING)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("dt")
@@ -42,24 +44,22 @@ def export_mart(mart: DataFrame, name: str, dest: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, dest: str, name: str) -> DataFrame:
-    """One row per exported file: mart, date_id, header, data rows and money total read back."""
-    _, _, money_index = SNAPSHOT_LAYOUT[name]
-    files = (
-        spark.read.schema("value string, dt int")
-        .text(dest, wholetext=True, pathGlobFilter=f"{name}.csv")
-        .select(F.col("dt").alias("date_id"), "value")
-    )
-    lines = F.filter(F.split(F.col("value"), "\n"), lambda line: line != "")
-    data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))
-    total = F.aggregate(
-        data,
-        F.lit(0).cast("long"),
-        lambda acc, line: acc + F.coalesce(F.split(line, ",")[money_index].cast("long"), F.lit(0).cast("long")),
+    """One row per exported file: mart, date_id, header, data rows and money total read back.
+
+    Values may hold commas, quotes and line breaks.
+    """
+    columns, _, money_index = SNAPSHOT_LAYOUT[name]
+    whole = spark.read.schema("value string, dt int").text(dest, wholetext=True, pathGlobFilter=f"{name}.csv")
+    headers = whole.select("dt", F.substring_index("value", "\n", 1).alias("header"))
+    fields = ", ".join(f"{c} string" for c in columns)
+    rows = spark.read.schema(f"{fields}, dt int").csv(dest, pathGlobFilter=f"{name}.csv", header=True, multiLine=True, **QUOTING)
+    sums = rows.groupBy("dt").agg(
+        F.count("*").alias("data_rows"), F.sum(F.col(columns[money_index]).cast("long")).alias("total")
     )
-    return files.select(
+    return headers.join(sums, "dt", "left").select(
         F.lit(name).alias("mart"),
-        "date_id",
-        F.element_at(lines, 1).alias("header"),
-        (F.size(lines) - 1).cast("long").alias("data_rows"),
-        F.when(F.size(lines) > 1, total).otherwise(F.lit(0).cast("long")).alias("total"),
+        F.col("dt").alias("date_id"),
+        "header",
+        F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"),
+        F.coalesce("total", F.lit(0)).cast("long").alias("total"),
     )

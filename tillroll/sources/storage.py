@@ -78,6 +78,15 @@ def empty_folders(spark: SparkSession, paths: Iterable[str]) -> None:
         pool.map(empty, paths)
 
 
+def spread_by(df: DataFrame, column: str) -> DataFrame:
+    """Rows with equal ``column`` in one task, and the tasks as many as the session shuffles to.
+
+    For tables of many small folders: making the files takes longer than
+    filling them, so adaptive execution should not merge these tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def place_partition_files(spark: SparkSession, source: str, dest: str, name: str) -> None:
     """Move the one data file of every partition folder of ``source`` to the same folder of ``dest``.
 

@@ -18,6 +18,10 @@ def order_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_files")
 
 
+def catalogue_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "catalogue_files")
+
+
 def products(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "products")
 
