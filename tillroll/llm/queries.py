@@ -143,7 +143,8 @@ def graded_documents(spark: SparkSession, source: str) -> DataFrame:
     false. The model learns from a bounded sample of the rated documents.
     """
     documents = table(spark, source, "documents").select("doc_id", "text")
-    rated = table(spark, source, "labels").where("doc_id is not null and quality is not null and toxic is not null")
+    rated = table(spark, source, "labels").where(~_held_out())
+    rated = rated.where("doc_id is not null and quality is not null and toxic is not null")
     rated = rated.groupBy("doc_id").agg(F.min(F.expr("if(quality = 0, 0, if(toxic > 0, 1, 2))")).alias("grade"))
     rated = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(RATED_SAMPLE)
     model = quality.train(documents.join(F.broadcast(rated), "doc_id"), top_grade=2)

@@ -25,6 +25,8 @@ from tillroll.sources import storage
 BLOCK_TOKENS = 1 << 18
 BATCH_DOCUMENTS = 500
 CODE_BITS = 16
+#: These tasks hold little else, so they can remember more words than other users of the encoder.
+REMEMBERED = {"remembered_pieces": 850_000, "remembered_words": 1_400_000}
 _DOCUMENTS = "part int, first_token long, doc_ids array<long>, doc_tokens array<long>"
 
 
@@ -44,7 +46,7 @@ def _tokenised_blocks(documents: DataFrame, tokenizer_file: str, end_id: int) ->
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _arrow("ids"))], schema=_arrow("ids"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer_file, **REMEMBERED), TaskContext.get().partitionId()
         first, tokens, held = 0, 0, []
         for batch in batches:
             for i in range(0, len(batch), BATCH_DOCUMENTS):

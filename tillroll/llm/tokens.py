@@ -27,7 +27,14 @@ class WordEncoder:
     without case and closing punctuation far fewer of them differ.
     """
 
-    def __init__(self, tokenizer_file: str, separator: str = "<|endoftext|>"):
+    def __init__(
+        self,
+        tokenizer_file: str,
+        separator: str = "<|endoftext|>",
+        remembered_pieces: int = REMEMBERED_PIECES,
+        remembered_words: int = REMEMBERED_WORDS,
+    ):
+        self._most_pieces, self._most_words = remembered_pieces, remembered_words
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._separator = separator
         self._separator_id = self._tokenizer.token_to_id(separator)
@@ -45,10 +52,10 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
         new = set().union(*pieces).difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED_PIECES:
+        if len(self._known) + len(new) > self._most_pieces:
             self._known.clear()
             new = set().union(*pieces)
-        if len(self._words) > REMEMBERED_WORDS:
+        if len(self._words) > self._most_words:
             self._words.clear()
         if new:
             self._learn(list(new))
@@ -93,6 +100,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=4)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, **limits: int) -> WordEncoder:
     """The worker process's encoder for a file, kept from task to task."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, **limits)
