@@ -30,7 +30,7 @@ def store_product_sales(fact: DataFrame) -> DataFrame:
 
 
 def recommend_products(
-    sales: DataFrame, products: DataFrame, count: int = 10, factors: int = 16, rounds: int = 10, trust: float = 5.0
+    sales: DataFrame, products: DataFrame, count: int = 10, factors: int = 8, rounds: int = 10, trust: float = 1.0
 ) -> DataFrame:
     """The ``count`` best products of the catalogue that each store doesn't sell, best first.
 
@@ -39,7 +39,7 @@ def recommend_products(
     ``selling_stores`` tells how many stores sell the product already.
 
     The vectors of all products are sent to every task: the catalogue bounds
-    them, at 64 bytes a product. Stores are scored independently of each other.
+    them, at 32 bytes a product. Stores are scored independently of each other.
     """
     spark = sales.sparkSession
     storage.ensure_checkpoint_dir(spark)
