@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,21 @@ def test_redaction_keeps_the_rest(notes):
     assert got[200] == ("page 555-010-2000 of 12", "kept") and got[202][0] is None
     assert pii.redact(notes).count() == notes.count()
     assert pii.redact(notes.where("false")).count() == 0
+
+
+def test_long_texts_full_of_identifiers_take_seconds(spark):
+    # Numbers and addresses made up for the test.
+    text = " ".join(f"id{i:06d} {i}.1.2.3" if i % 4 else f"u{i}@ex.org,9{i}" for i in range(50_000))
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    found = found_spans(documents).first()
+    masked = pii.redact(documents).first().text
+    assert time.monotonic() - began < 120
+    assert found.strict == slow_spans(text)
+    spans = [s.split(":") for s in found.all.split(",")]
+    want, at = [], 0
+    for kind, start, end in spans:
+        if int(start) >= at:
+            want.append(f"{text[at : int(start)]}<{kind}>")
+        at = max(at, int(end))
+    assert masked == "".join(want) + text[at:]

@@ -39,23 +39,56 @@ CONTEXT_CHARACTERS = 60
 _FOUND = "array<struct<start:int,end:int,value:string,context:string>>"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _running(numbers: str, step: str) -> str:
+    """SQL for what ``step`` (of the result so far and ``x``, from 0) makes of all numbers before each place of an array.
+
+    Appending to an array copies it, so this goes in blocks of 256 places: first
+    within each block, then from block to block. Long texts stay cheap.
+    """
+
+    def scan(array: str) -> str:
+        return f"""slice(aggregate({array}, cast(array(0) as array<int>),
+            (so_far, x) -> concat(so_far, array({step.format("element_at(so_far, -1)")}))), 1, size({array}))"""
+
+    total = f"aggregate(b, 0, (t, x) -> {step.format('t')})"
+    shifted = f"transform({scan('b')}, x -> {step.format('t')})"
+    blocks = "transform(sequence(0, size(numbers) div 256), i -> slice(numbers, cast(i * 256 + 1 as int), 256))"
+    joined = f"flatten(zip_with(blocks, carried, (b, t) -> {shifted}))"
+    carried = _let("totals", f"transform(blocks, b -> {total})", scan("totals"))
+    return _let("numbers", numbers, _let("blocks", blocks, _let("carried", carried, joined)))
+
+
 def _matches(text: str, pattern: str) -> str:
     """SQL for every match in column ``text``: code points, value and the two words before it."""
     quoted = "r'" + pattern.replace("'", "\\'") + "'"
-    return f"""
-        aggregate(
-            zip_with(regexp_extract_all({text}, {quoted}, 0), split({text}, {quoted}, -1),
-                     (found, gap) -> struct(found, gap)),
-            cast(struct(0, array()) as struct<at:int,spans:{_FOUND}>),
-            (so_far, next) -> if(next.found is null, so_far, struct(
-                so_far.at + length(next.gap) + length(next.found) as at,
-                concat(so_far.spans, array(struct(
-                    so_far.at + length(next.gap) as start,
-                    so_far.at + length(next.gap) + length(next.found) as end,
-                    next.found as value,
-                    lower(substring_index(rtrim(translate(right(next.gap, {CONTEXT_CHARACTERS}), '\\n\\r\\t', '   ')), ' ', -2)) as context
-                ))) as spans)),
-            so_far -> so_far.spans)"""
+    parts = f"""filter(zip_with(regexp_extract_all({text}, {quoted}, 0), split({text}, {quoted}, -1),
+        (found, gap) -> struct(found, gap)), p -> p.found is not null)"""
+    before = _running("transform(parts, p -> length(p.gap) + length(p.found))", "{} + x")
+    spans = f"""zip_with(parts, {before}, (p, at) -> struct(
+        at + length(p.gap) as start,
+        at + length(p.gap) + length(p.found) as end,
+        p.found as value,
+        lower(substring_index(rtrim(translate(right(p.gap, {CONTEXT_CHARACTERS}), '\\n\\r\\t', '   ')), ' ', -2)) as context))"""
+    return _let("parts", parts, spans)
+
+
+def _apart(tokens: str, spans: str) -> str:
+    """SQL for those of ``tokens`` that overlap none of ``spans``: no earlier one reaches them, no later one starts in them."""
+    far = 2_000_000_000
+    every = f"""array_sort(concat(
+        transform({spans}, s -> struct(s.start, false as free, s.end, s.value, s.context)),
+        transform({tokens}, s -> struct(s.start, true as free, s.end, s.value, s.context))))"""
+    behind = _running("transform(every, s -> if(s.free, 0, s.end))", "greatest({}, x)")
+    ahead = _running(f"transform(reverse(every), s -> if(s.free, 0, {far} - s.start))", "greatest({}, x)")
+    near = f"zip_with({behind}, reverse({ahead}), (reach, next) -> struct(reach, {far} - next as next))"
+    free = f"""filter(zip_with(every, {near}, (s, near) -> struct(s, near)),
+        e -> e.s.free and e.near.reach <= e.s.start and e.near.next >= e.s.end)"""
+    return _let("every", every, f"transform({free}, e -> struct(e.s.start, e.s.end, e.s.value, e.s.context))")
 
 
 def _valid(kind: str) -> str:
@@ -88,8 +121,8 @@ def strict_spans(documents: DataFrame) -> DataFrame:
         f"transform({k}, m -> struct(m.start, {i} as kind, m.end, m.value, m.context))" for i, k in enumerate(KINDS)
     )
     found = found.withColumn("found", F.expr(f"array_sort(concat({labelled}))")).drop(*KINDS)
-    tokens = f"""case when {digit} or contains(text, '@') then filter({_matches('text', TOKEN)},
-        t -> not exists(found, m -> m.start < t.end and t.start < m.end)) else cast(array() as {_FOUND}) end"""
+    tokens = f"""case when {digit} or contains(text, '@') then {_apart(_matches('text', TOKEN), 'found')}
+        else cast(array() as {_FOUND}) end"""
     return found.withColumn("tokens", F.expr(tokens))
 
 
@@ -115,7 +148,6 @@ def learned_spans(found: DataFrame, rounds: int, min_seeds: int, min_trust: floa
     edges = patterns.join(tokens, "context").withColumn("fits", looks).join(every_seed, "context")
     edges = storage.cut_lineage(found.sparkSession, edges)
     trust = edges.where("fits").select("kind", "value").distinct().withColumn("trust", F.lit(0.0))
-    alone = patterns.join(every_seed, "context").withColumn("pattern_trust", F.col("seed_n") / F.col("all_seed_n"))
     for _ in range(rounds):
         scored = (
             edges.join(trust, ["kind", "value"], "left")
@@ -175,6 +207,24 @@ def span_text(spans: str) -> Column:
     return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', {names}[s.kind], s.start, s.end)), ',')")
 
 
+def _masked(text: str, spans: str, names: str) -> str:
+    """SQL for column ``text`` with every span replaced by its kind's name.
+
+    Counting characters from the start of a long text for each span would be
+    slow, so pieces are taken from blocks of 1,024 characters.
+    """
+
+    def piece(first: str, last: str) -> str:
+        some = f"slice(blocks, cast({first} div 1024 + 1 as int), cast(({last} - 1) div 1024 - {first} div 1024 + 1 as int))"
+        return f"if({last} <= {first}, '', substring(array_join({some}, ''), {first} % 1024 + 1, {last} - {first}))"
+
+    reach = _running(f"transform({spans}, s -> s.end)", "greatest({}, x)")
+    marks = f"""transform(filter(zip_with({spans}, {reach}, (s, at) -> struct(s, at)), e -> e.s.start >= e.at),
+        e -> concat({piece("e.at", "e.s.start")}, '<', {names}[e.s.kind], '>'))"""
+    rest = _let("last", f"array_max(transform({spans}, s -> s.end))", piece("last", f"length({text})"))
+    return _let("blocks", f"regexp_extract_all({text}, r'(?s).{{1,1024}}', 0)", f"concat(array_join({marks}, ''), {rest})")
+
+
 def redact(documents: DataFrame, **learning) -> DataFrame:
     """``documents`` with each span of personal data in ``text`` replaced by its kind, as ``<email>``.
 
@@ -191,13 +241,7 @@ def redact(documents: DataFrame, **learning) -> DataFrame:
     spans = with_learned(spans.dropDuplicates(["doc_id", "text_hash"]), learned).where("size(spans) > 0")
     spans = spans.select(F.col("doc_id").alias("_pii_doc"), F.col("text_hash").alias("_pii_text"), F.col("spans").alias("_pii_spans"))
     names = f"array({', '.join(repr(k) for k in KINDS)})"
-    masked = F.expr(f"""
-        aggregate(_pii_spans, struct(0 as at, '' as out),
-            (so_far, s) -> struct(
-                greatest(so_far.at, s.end) as at,
-                if(s.start < so_far.at, so_far.out,
-                   concat(so_far.out, substring(text, so_far.at + 1, s.start - so_far.at), '<', {names}[s.kind], '>')) as out),
-            so_far -> concat(so_far.out, substring(text, so_far.at + 1)))""")
+    masked = F.expr(_masked("text", "_pii_spans", names))
     same = F.col("doc_id").eqNullSafe(F.col("_pii_doc")) & (F.xxhash64("text") == F.col("_pii_text"))
     return (
         documents.join(spans, same, "left")
