@@ -1,13 +1,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS, prose
 from tillroll.llm import packing, tokenfiles
 from tillroll.llm.huffman import HuffmanCode, code_lengths
-from tillroll.llm.tokens import WordEncoder
+from tillroll.llm.tokens import WordEncoder, portions
 from tillroll.sources import storage
 
 
@@ -19,9 +20,17 @@ def plain_ids(tokenizer_path):
 
 def test_encoder_equals_the_tokenizer(tokenizer_path, plain_ids):
     texts = [*ODD_TEXTS, prose(1, 500), "a<|endoftext|>b <|startoftext|> c", "don't I'LL 12ab_c é é ́x"]
+    texts += [" ÀÉÎ, ǅ ǆ! İstanbul x\x1cy a\u00a0b c\u2003d ", "ŒUVRE;;? l'été", "<|endoftext|>", "." * 70]
     encoder = WordEncoder(tokenizer_path)
-    for _ in range(2):
-        assert [i + b"\1\0\0\0" for i in encoder.encode(texts)] == [plain_ids(t) for t in texts]
+    for some in (texts, texts[::-1], texts[1:2], []):
+        assert [i + b"\1\0\0\0" for i in encoder.encode(pa.array(some, pa.string()))] == [plain_ids(t) for t in some]
+
+
+def test_portions_hold_every_row_once():
+    batch = pa.record_batch({"text": [None, "a" * 30, "", "b" * 5, "c" * 99, "d", None]})
+    some = list(portions(batch, 20))
+    assert len(some) > 2 and pa.Table.from_batches(some).equals(pa.Table.from_batches([batch]))
+    assert list(portions(batch.slice(0, 0))) == []
 
 
 @pytest.mark.parametrize("limit", [5, 8, 16])

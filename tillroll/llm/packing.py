@@ -19,11 +19,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillroll.llm.tokens import word_encoder
+from tillroll.llm.tokens import portions, word_encoder
 
 CONTEXT_SIZES = (2048, 1024, 512, 256)
 STEP_TOKENS = 1 << 16
-BATCH_DOCUMENTS = 500
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, context_size int, step_group long"
@@ -144,9 +143,8 @@ def pack_documents(
         encoder = word_encoder(tokenizer_file)
         packer = Packer(sizes, step_tokens, TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for i in range(0, len(batch), BATCH_DOCUMENTS):
-                part = batch.slice(i, BATCH_DOCUMENTS)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+            for part in portions(batch):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     packer.add(doc_id, ids + end)
                 packer.pack(reserve)
                 yield packer.take_rows(schema)

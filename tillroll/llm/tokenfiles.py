@@ -19,14 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.huffman import HuffmanCode, code_lengths
-from tillroll.llm.tokens import word_encoder
+from tillroll.llm.tokens import portions, word_encoder
 from tillroll.sources import storage
 
 BLOCK_TOKENS = 1 << 18
-BATCH_DOCUMENTS = 500
 CODE_BITS = 16
-#: These tasks hold little else, so they can remember more words than other users of the encoder.
-REMEMBERED = {"remembered_pieces": 850_000, "remembered_words": 1_400_000}
 _DOCUMENTS = "part int, first_token long, doc_ids array<long>, doc_tokens array<long>"
 
 
@@ -46,12 +43,11 @@ def _tokenised_blocks(documents: DataFrame, tokenizer_file: str, end_id: int) ->
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _arrow("ids"))], schema=_arrow("ids"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_encoder(tokenizer_file, **REMEMBERED), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
         first, tokens, held = 0, 0, []
         for batch in batches:
-            for i in range(0, len(batch), BATCH_DOCUMENTS):
-                some = batch.slice(i, BATCH_DOCUMENTS)
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+            for some in portions(batch):
+                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text"))):
                     held.append((doc_id, ids + end))
                     tokens += len(ids) // 4 + 1
                     if tokens >= BLOCK_TOKENS:

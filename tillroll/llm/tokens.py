@@ -1,40 +1,38 @@
-"""Token ids of texts, with ids remembered for the words seen before.
+"""Token ids of texts, asking the tokenizer once for each distinct word of a batch.
 
-Most running text repeats words, so each Python worker keeps the ids of every
-space-separated piece it has met and asks the tokenizer only about new ones.
-That holds for tokenizers that drop white space and never merge across it.
+Running text repeats words, and tokenizers take most of their time to tidy and
+split it. So Arrow splits a batch of texts at white space, and the ids of its distinct
+pieces are put together again. That holds for tokenizers that drop white space and
+never merge across it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-#: Bounds a worker's memory to a few hundred MB; what is forgotten is only encoded again.
-REMEMBERED_PIECES = 600_000
-REMEMBERED_WORDS = 1_100_000
+#: Text that is encoded at a time. The more it is, the more often a word repeats in it.
+PORTION_BYTES = 1 << 25
+#: Latin letters, without the one (U+0130) whose lower case is two characters.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_WORD = f"^(?P<word>[{_LETTERS}]+)(?P<tail>[.,;:!?]*)$"
 
 
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file whose tokens never span white space.
 
-    ``separator`` is a special token of that file. New pieces are encoded
-    in one call with it between them, and their ids are told apart by it. If
-    the vocabulary marks the ends of words, plain words take a shorter way:
-    without case and closing punctuation far fewer of them differ.
+    ``separator`` is a special token of that file. Pieces are encoded in one call
+    with it between them, and their ids are told apart by it. Plain words take a
+    shorter way if the vocabulary marks the ends of words: without case and
+    closing punctuation far fewer of them differ, and they need no tidying.
     """
 
-    def __init__(
-        self,
-        tokenizer_file: str,
-        separator: str = "<|endoftext|>",
-        remembered_pieces: int = REMEMBERED_PIECES,
-        remembered_words: int = REMEMBERED_WORDS,
-    ):
-        self._most_pieces, self._most_words = remembered_pieces, remembered_words
+    def __init__(self, tokenizer_file: str, separator: str = "<|endoftext|>"):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._separator = separator
         self._separator_id = self._tokenizer.token_to_id(separator)
@@ -45,61 +43,82 @@ class WordEncoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         if suffix:
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._word_tokenizer = Tokenizer(self._tokenizer.model)
+        self._word_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self._has_short_way = bool(suffix) and self._treats_letters_alike()
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*pieces).difference(self._known)
-        if len(self._known) + len(new) > self._most_pieces:
-            self._known.clear()
-            new = set().union(*pieces)
-        if len(self._words) > self._most_words:
-            self._words.clear()
-        if new:
-            self._learn(list(new))
-        return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
-
-    def _learn(self, pieces: list[str]) -> None:
-        whole, parts = [], []
-        for piece in pieces:
-            word = piece.rstrip(".,;:!?")
-            # Letters up to U+024F have one lower-case letter each, but for the dotted capital I.
-            if word.isalpha() and (word.isascii() or (max(word) < "\u0250" and "\u0130" not in word)):
-                parts.append((piece, piece if piece.islower() and len(piece) == len(word) else word.lower(), piece[len(word) :]))
-            else:
-                whole.append(piece)
-        new = list({w for _, w, _ in parts}.difference(self._words))
-        ids = self._ids(" ".join(new))
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(new):
-            self._learn_whole(pieces)
-            return
-        self._remember(self._words, new, ids, ends, 0)
-        self._learn_whole(whole + [t for t in {t for _, _, t in parts} if t not in self._known])
-        for piece, word, tail in parts:
-            self._known[piece] = self._words[word] + self._known[tail] if tail else self._words[word]
-
-    def _learn_whole(self, pieces: list[str]) -> None:
-        plain = [p for p in pieces if self._separator not in p]
-        for piece in set(pieces).difference(plain):
-            self._known[piece] = self._ids(piece).tobytes()
-        ids = self._ids(self._separator.join(plain))
-        self._remember(self._known, plain, ids, np.append(np.flatnonzero(ids == self._separator_id), len(ids)), 1)
-
-    @staticmethod
-    def _remember(known: dict[str, bytes], pieces: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
-        packed, start = ids.tobytes(), 0
-        for piece, end in zip(pieces, ends.tolist()):
-            known[piece] = packed[4 * start : 4 * end]
-            start = end + between
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        found = pieces.flatten().dictionary_encode()
+        ids, places = self._piece_ids(found.dictionary)
+        taken = ids.take(pa.array(places[found.indices.to_numpy()]))
+        _, offsets, data = taken.buffers()
+        ends = np.frombuffer(offsets, np.int64)[pieces.offsets.to_numpy()].tolist()
+        return [data[start:end].to_pybytes() for start, end in zip(ends, ends[1:])]
+
+    def _piece_ids(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Ids as binary values, and the place among them of each piece's ids."""
+        if not self._has_short_way:
+            return self._whole_ids(pieces), np.arange(len(pieces))
+        parts = pc.extract_regex(pieces, _WORD)
+        is_word = parts.is_valid()
+        parts = parts.filter(is_word)
+        words = pc.utf8_lower(parts.field("word")).dictionary_encode()
+        tails = parts.field("tail").dictionary_encode()
+        ids = _ids(self._word_tokenizer, _joined(words.dictionary, " "))
+        word_ids = _binary(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+        word_ids = pc.binary_join_element_wise(
+            word_ids.take(words.indices), self._whole_ids(tails.dictionary).take(tails.indices), pa.scalar(b"", pa.large_binary())
+        )
+        mask = is_word.to_numpy(zero_copy_only=False)
+        places = np.where(mask, np.cumsum(mask) - 1, len(parts) + np.cumsum(~mask) - 1)
+        return pa.concat_arrays([word_ids, self._whole_ids(pieces.filter(pc.invert(is_word)))]), places
+
+    def _whole_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, whatever it holds."""
+        alone = pc.match_substring(pieces, self._separator)
+        ids = _ids(self._tokenizer, _joined(pc.if_else(alone, "", pieces), self._separator))
+        between = ids == self._separator_id
+        ends = np.flatnonzero(between) - np.arange(between.sum())
+        found = _binary(ids[~between], np.concatenate([[0], ends, [len(ids) - len(ends)]])[: len(pieces) + 1])
+        if not pc.any(alone).as_py():
+            return found
+        apart = [_ids(self._tokenizer, piece).tobytes() for piece in pieces.filter(alone).to_pylist()]
+        return pc.replace_with_mask(found, alone, pa.array(apart, pa.large_binary()))
+
+    def _treats_letters_alike(self) -> bool:
+        """Whether the short way gives the same ids for every letter, alone and within a word."""
+        letters = [c for c in map(chr, range(0x250)) if pc.match_substring_regex(pa.array([c]), _WORD)[0].as_py()]
+        text = " ".join(letters + [f"St{c}ne" for c in letters])
+        short = _ids(self._word_tokenizer, pc.utf8_lower(text).as_py())
+        return np.array_equal(short, _ids(self._tokenizer, text)) and self._ends_word[short].sum() == 2 * len(letters)
+
+
+def portions(batch: pa.RecordBatch, text_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of whole rows with about ``text_bytes`` of ``text`` each."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+    starts = np.flatnonzero(np.diff(before // text_bytes, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, end - start)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+def _joined(pieces: pa.Array, between: str) -> str:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), between)[0].as_py()
+
+
+def _binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for the ids between each two of ``ends``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends.astype(np.int64)), pa.py_buffer(ids)])
 
 
 @lru_cache(maxsize=4)
-def word_encoder(tokenizer_file: str, **limits: int) -> WordEncoder:
+def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The worker process's encoder for a file, kept from task to task."""
-    return WordEncoder(tokenizer_file, **limits)
+    return WordEncoder(tokenizer_file)
