@@ -33,3 +33,12 @@ def test_interleaving_keeps_all_rows_and_columns(odd_documents):
     blocks = mixed.groupBy("mix_slot").agg(F.countDistinct("source", "mix_block").alias("n")).where("n > 1")
     assert blocks.count() == 0
     assert mixing.interleave(odd_documents.where("false"), lambda sizes: sizes).count() == 0
+
+
+def test_blocks_and_groups_grow_with_the_table(odd_documents, monkeypatch):
+    """The plan stays bounded, and documents without ids or text don't all fall into one group."""
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 10)
+    monkeypatch.setattr(mixing, "GROUP_BYTES", 2000)
+    mixed = mixing.interleave(odd_documents.unionByName(odd_documents.withColumn("doc_id", F.lit(None).cast("long"))), lambda sizes: {s: 1.0 for s in sizes}, block_bytes=1)
+    assert mixed.count() == 2 * odd_documents.count()
+    assert 4 <= mixed.agg(F.max("mix_slot")).first()[0] + 1 <= 10 + 4

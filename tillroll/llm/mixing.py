@@ -17,8 +17,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
-GROUP_BYTES = 1 << 23
+#: Blocks hold a MiB of text, or more where the plan would otherwise have over ``MOST_BLOCKS`` slots.
+BLOCK_BYTES, MOST_BLOCKS = 1 << 20, 1 << 18
+#: Documents of a source are ordered in groups of this much text, or more where there would be over ``MOST_GROUPS``.
+GROUP_BYTES, MOST_GROUPS = 1 << 18, 1 << 17
+#: What a document counts for beside its text, so that many short ones don't fall into one group.
+ROW_BYTES = 1 << 8
 
 
 def schedule(blocks: dict, weights: dict) -> Iterator[tuple]:
@@ -60,16 +64,23 @@ def interleave(documents: DataFrame, weigh: Callable[[dict], dict], block_bytes:
     the others. A null source is a source of its own; null and empty texts take
     no room and go with the block they fall in. Existing columns of the two new
     names are replaced. The driver gets one total for each source and
-    plans one slot for each block.
+    plans one slot for each block; blocks grow with very large tables, so the plan doesn't.
     """
     spark = documents.sparkSession
     documents = documents.drop("mix_block", "mix_slot")
-    sized = documents.withColumns(
-        {"_mix_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "_mix_draw": F.xxhash64("doc_id")}
+    # Documents without an id are told apart by their text.
+    draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    sized = documents.withColumns({"_mix_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "_mix_draw": draw})
+    found = sized.groupBy("source").agg(F.sum("_mix_bytes"), F.count("*")).collect()
+    totals = {source: size for source, size, _ in found}
+    block_bytes = max(block_bytes, sum(totals.values()) // MOST_BLOCKS)
+    work = {source: size + ROW_BYTES * rows for source, size, rows in found}
+    group_bytes = max(GROUP_BYTES, sum(work.values()) // MOST_GROUPS)
+    groups = spark.createDataFrame(
+        [(source, size // group_bytes + 1) for source, size in work.items()], "_mix_from string, _mix_groups long"
     )
-    totals = {r[0]: r[1] for r in sized.groupBy("source").agg(F.sum("_mix_bytes")).collect()}
-    groups = max(1, sum(totals.values()) // GROUP_BYTES)
-    sized = sized.withColumn("_mix_group", F.pmod("_mix_draw", F.lit(groups)))
+    sized = sized.join(F.broadcast(groups), F.col("source").eqNullSafe(F.col("_mix_from")))
+    sized = sized.withColumn("_mix_group", F.pmod("_mix_draw", "_mix_groups"))
     # Running totals in two steps, so a source's documents are spread over many tasks.
     before = sized.groupBy("source", "_mix_group").agg(F.sum("_mix_bytes").alias("in_group"))
     earlier = Window.partitionBy("source").orderBy("_mix_group").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,9 +92,10 @@ def interleave(documents: DataFrame, weigh: Callable[[dict], dict], block_bytes:
     within = Window.partitionBy("source", "_mix_group").orderBy("_mix_draw", "doc_id", "_mix_bytes")
     running = F.coalesce(F.sum("_mix_bytes").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     same_group = F.col("source").eqNullSafe(F.col("_mix_of_source")) & (F.col("_mix_group") == F.col("_mix_of_group"))
+    # Groups and blocks are bounded in number, so both tables are small enough to broadcast.
     placed = (
         sized.withColumn("_mix_within", running)
-        .join(before, same_group)
+        .join(F.broadcast(before), same_group)
         .withColumn("mix_block", F.floor((F.col("_mix_before") + F.col("_mix_within")) / block_bytes))
     )
     blocks = {source: size // block_bytes + 1 for source, size in totals.items()}
@@ -91,7 +103,6 @@ def interleave(documents: DataFrame, weigh: Callable[[dict], dict], block_bytes:
         [(*block, slot) for slot, block in enumerate(schedule(blocks, weigh(totals)))] if totals else [],
         "_mix_source string, _mix_number long, mix_slot long",
     )
-    # The plan has one short row for each block of text, so it is small enough to broadcast.
     same_block = F.col("source").eqNullSafe(F.col("_mix_source")) & (F.col("mix_block") == F.col("_mix_number"))
     return placed.join(F.broadcast(plan), same_block).select(*documents.columns, "mix_block", "mix_slot")
 
