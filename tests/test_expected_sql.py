@@ -34,6 +34,7 @@ JOBS = {
     "dimension_load": quality.dimension_load,
     "batch_quality_report": quality.batch_quality_report,
     "repeated_order_report": quality.repeated_order_report,
+    "order_amendments": quality.order_amendments,
     "catalogue_price_deviation": quality.catalogue_price_deviation,
     "monthly_store_revenue": analytics.monthly_store_revenue,
     "store_revenue_moving_avg": analytics.store_revenue_moving_avg,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.contents import content_digest
 from tillroll.functions.dates import order_time
 from tillroll.functions.lines import length, valid_price, valid_quantity
 from tillroll.operators.dimensions import conform, key_status
@@ -142,7 +143,7 @@ def batch_quality(feed: DataFrame, stores: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("known").isNull(), 1).otherwise(0)).cast("long").alias("unknown_store"),
     )
     distinct_rows = (
-        feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
+        feed.groupBy("batch_id", content_digest(*feed.columns).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("batch_id")
         .agg(F.sum(F.col("copies") - 1).cast("long").alias("repeated_rows"))
     )
@@ -162,7 +163,7 @@ def batch_quality(feed: DataFrame, stores: DataFrame) -> DataFrame:
 
 def repeated_orders(feed: DataFrame) -> DataFrame:
     """Orders held by two or more feed rows: copies, batches and distinct contents."""
-    content = F.struct("store_id", "order_timestamp", "items")
+    content = content_digest("store_id", "order_timestamp", "items")
     per_content = feed.groupBy("order_id", content.alias("content"), "batch_id").agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -645,6 +645,29 @@ RESTATED_DAYS_SQL = _with(
         AND batch_id > (SELECT min(batch_id) FROM touched f WHERE f.date_id = states.date_id)"""
 )
 
+# Versions are told apart by their whole contents here.
+ORDER_AMENDMENTS_SQL = """
+    WITH versions AS (SELECT DISTINCT order_id, batch_id, store_id, order_timestamp, items FROM order_feed),
+    clear AS (SELECT order_id, batch_id, list(items)[1] AS items FROM versions GROUP BY ALL HAVING count(*) = 1),
+    ends AS (SELECT order_id, min(batch_id) AS old_batch, max(batch_id) AS new_batch FROM order_feed GROUP BY order_id),
+    amended AS (
+        SELECT e.*, o.items AS old_items, n.items AS new_items FROM ends e
+        JOIN clear o ON o.order_id = e.order_id AND o.batch_id = e.old_batch
+        JOIN clear n ON n.order_id = e.order_id AND n.batch_id = e.new_batch
+    ),
+    sold AS (
+        SELECT order_id, unnest(old_items) AS it, true AS is_old FROM amended
+        UNION ALL SELECT order_id, unnest(new_items), false FROM amended
+    )
+    SELECT order_id, it.product_id AS product_id,
+           CAST(coalesce(sum(it.quantity) FILTER (is_old), 0) AS BIGINT) AS old_units,
+           CAST(coalesce(sum(it.quantity) FILTER (NOT is_old), 0) AS BIGINT) AS new_units,
+           CAST(coalesce(sum(it.quantity * it.unit_price) FILTER (is_old), 0) AS BIGINT) AS old_amount,
+           CAST(coalesce(sum(it.quantity * it.unit_price) FILTER (NOT is_old), 0) AS BIGINT) AS new_amount
+    FROM sold WHERE it.quantity > 0 AND it.unit_price > 0
+    GROUP BY order_id, it.product_id HAVING old_units <> new_units OR old_amount <> new_amount"""
+
+EXPECTED_SQL["order_amendments"] = ORDER_AMENDMENTS_SQL
 EXPECTED_SQL["orphan_key_repair"] = ORPHAN_KEY_REPAIR_SQL
 EXPECTED_SQL["restated_days"] = RESTATED_DAYS_SQL
 EXPECTED_SQL["verified_refresh"] = VERIFIED_REFRESH_SQL

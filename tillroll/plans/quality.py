@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import key_date
-from tillroll.operators import dimensions, quality
+from tillroll.operators import amendments, dimensions, quality
 from tillroll.plans.core import feed_fact, order_lines
 from tillroll.sources import storage, tables
 
@@ -80,5 +80,10 @@ def repeated_order_report(spark: SparkSession, source: str) -> DataFrame:
     return quality.repeated_orders(tables.order_feed(spark, source))
 
 
+def order_amendments(spark: SparkSession, source: str) -> DataFrame:
+    """What amended orders changed, product by product, for booking the corrections."""
+    return amendments.order_amendments(tables.order_feed(spark, source))
+
+
 def catalogue_price_deviation(spark: SparkSession, source: str) -> DataFrame:
     return quality.catalogue_price_deviation(order_lines(spark, source), tables.products(spark, source))
