@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Text that is encoded at a time. The more it is, the more often a word repeats in it.
-PORTION_BYTES = 1 << 25
+PORTION_BYTES = 1 << 24
+PIECES_AT_ONCE = 1 << 14
 #: Latin letters, without the one (U+0130) whose lower case is two characters.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _WORD = f"^(?P<word>[{_LETTERS}]+)(?P<tail>[.,;:!?]*)$"
@@ -57,7 +58,11 @@ class WordEncoder:
         taken = ids.take(pa.array(places[found.indices.to_numpy()]))
         _, offsets, data = taken.buffers()
         ends = np.frombuffer(offsets, np.int64)[pieces.offsets.to_numpy()].tolist()
-        return [data[start:end].to_pybytes() for start, end in zip(ends, ends[1:])]
+        texts_ids = [data[start:end].to_pybytes() for start, end in zip(ends, ends[1:])]
+        del pieces, found, ids, taken, offsets, data
+        # Arrow keeps freed memory for itself otherwise, beside what the tokenizer needs next.
+        pa.default_memory_pool().release_unused()
+        return texts_ids
 
     def _piece_ids(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Ids as binary values, and the place among them of each piece's ids."""
@@ -68,7 +73,7 @@ class WordEncoder:
         parts = parts.filter(is_word)
         words = pc.utf8_lower(parts.field("word")).dictionary_encode()
         tails = parts.field("tail").dictionary_encode()
-        ids = _ids(self._word_tokenizer, _joined(words.dictionary, " "))
+        ids = _ids(self._word_tokenizer, words.dictionary, " ")
         word_ids = _binary(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
         word_ids = pc.binary_join_element_wise(
             word_ids.take(words.indices), self._whole_ids(tails.dictionary).take(tails.indices), pa.scalar(b"", pa.large_binary())
@@ -80,21 +85,20 @@ class WordEncoder:
     def _whole_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, whatever it holds."""
         alone = pc.match_substring(pieces, self._separator)
-        ids = _ids(self._tokenizer, _joined(pc.if_else(alone, "", pieces), self._separator))
-        between = ids == self._separator_id
-        ends = np.flatnonzero(between) - np.arange(between.sum())
-        found = _binary(ids[~between], np.concatenate([[0], ends, [len(ids) - len(ends)]])[: len(pieces) + 1])
+        ids = _ids(self._tokenizer, pc.if_else(alone, "", pieces), self._separator)
+        after = ids == self._separator_id
+        found = _binary(ids[~after], np.append(0, np.flatnonzero(after) - np.arange(len(pieces))))
         if not pc.any(alone).as_py():
             return found
-        apart = [_ids(self._tokenizer, piece).tobytes() for piece in pieces.filter(alone).to_pylist()]
+        apart = [_text_ids(self._tokenizer, piece).tobytes() for piece in pieces.filter(alone).to_pylist()]
         return pc.replace_with_mask(found, alone, pa.array(apart, pa.large_binary()))
 
     def _treats_letters_alike(self) -> bool:
         """Whether the short way gives the same ids for every letter, alone and within a word."""
         letters = [c for c in map(chr, range(0x250)) if pc.match_substring_regex(pa.array([c]), _WORD)[0].as_py()]
         text = " ".join(letters + [f"St{c}ne" for c in letters])
-        short = _ids(self._word_tokenizer, pc.utf8_lower(text).as_py())
-        return np.array_equal(short, _ids(self._tokenizer, text)) and self._ends_word[short].sum() == 2 * len(letters)
+        short = _text_ids(self._word_tokenizer, pc.utf8_lower(text).as_py())
+        return np.array_equal(short, _text_ids(self._tokenizer, text)) and self._ends_word[short].sum() == 2 * len(letters)
 
 
 def portions(batch: pa.RecordBatch, text_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
@@ -105,12 +109,17 @@ def portions(batch: pa.RecordBatch, text_bytes: int = PORTION_BYTES) -> Iterator
         yield batch.slice(start, end - start)
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+def _text_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
-def _joined(pieces: pa.Array, between: str) -> str:
-    return pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), between)[0].as_py()
+def _ids(tokenizer: Tokenizer, pieces: pa.Array, after: str) -> np.ndarray:
+    """The ids of all ``pieces``, each followed by ``after``; a tokenizer needs some hundred bytes for each that it gets at once."""
+    found = [np.empty(0, "<u4")]
+    for start in range(0, len(pieces), PIECES_AT_ONCE):
+        some = pieces.slice(start, PIECES_AT_ONCE)
+        found.append(_text_ids(tokenizer, pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), after)[0].as_py() + after))
+    return np.concatenate(found)
 
 
 def _binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
