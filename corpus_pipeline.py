@@ -16,9 +16,13 @@ from tillroll.sources import storage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the limit; the classifier learns from the labelled ones."""
-    scored = toxicity.add_scores(docs, queries.toxicity_model(spark, sf_dir, docs), "toxicity_score")
-    return scored.where(F.col("toxicity_score") < queries.TOXIC_FROM).select(*docs.columns)
+    """Documents whose toxicity score is below the limit; the classifier learns from the labelled ones.
+
+    Null and empty texts are scored like any other. Columns of any name pass through.
+    """
+    score = "_" * max(map(len, docs.columns)) + "toxicity"
+    scored = toxicity.add_scores(docs, queries.toxicity_model(spark, sf_dir, docs), score)
+    return scored.where(F.col(score) < queries.TOXIC_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +33,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with emails, addresses, card and phone numbers replaced by their kind."""
-    return pii.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Every document, with emails, addresses, card and phone numbers replaced by their kind.
+
+    ``n_chars`` is brought up to date where there is such a column; null texts stay null.
+    """
+    masked = pii.redact(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
