@@ -57,6 +57,17 @@ def test_cosine_search_finds_nearly_all(embeddings):
     assert hits >= 0.95 * total
 
 
+def test_copied_queries_are_never_broadcast(embeddings, monkeypatch, capsys):
+    monkeypatch.setattr(code_search, "PART_ROWS", 50)
+    found = code_search.nearest_by_cosine(embeddings, F.col("vec_id") % 10 == 0, 5)
+    assert found.collect()
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan.split("Initial Plan")[0]
+    assert "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("rows", [0, 1, 4])
 def test_few_vectors_give_all_there_are(embeddings, rows):
     few = embeddings.where(f"vec_id < {10 * rows} and vec_id % 10 = 0")

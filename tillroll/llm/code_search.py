@@ -94,7 +94,8 @@ def nearest_by_cosine(vectors: DataFrame, is_query: Column, k: int, width: float
             scores[i, chosen] = candidates[chosen] @ query / (lengths[chosen] * np.sqrt(query @ query))
         return scores
 
-    return vec.best_matches(data.join(sent, "part"), dimension, k, cosines, "double", coded=True)
+    # Spark guesses the size of the copied queries from one copy; the merge keeps them off the driver.
+    return vec.best_matches(data.join(sent.hint("merge"), "part"), dimension, k, cosines, "double", coded=True)
 
 
 def _units(rows: np.ndarray) -> np.ndarray:
