@@ -73,6 +73,15 @@ def test_frequent_itemsets_match_exhaustive_search(spark, oracle):
     assert_same_rows([canon(tuple(r)) for r in got.collect()], expected, "itemsets")
 
 
+def test_itemsets_of_many_long_baskets(spark):
+    """Made-up bulk orders of 300 products share only five; the longest itemset has all of those."""
+    shared = [f"S{i}" for i in range(5)]
+    rows = [(f"O{n}", sorted(shared + [f"P{(n * 295 + i) % 90000:05d}" for i in range(295)])) for n in range(300)]
+    got = baskets.mine_itemsets(spark.createDataFrame(rows, "order_id string, items array<string>"), 150).collect()
+    want = {s: 300 for size in range(1, 6) for s in combinations(shared, size)}
+    assert {tuple(r["items"]): r.freq for r in got} == want and len(got) == len(want)
+
+
 def test_bundles_are_connected_components(spark):
     # A made-up affinity table: two chains and one weak link that must not join them.
     rows = [

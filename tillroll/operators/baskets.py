@@ -1,17 +1,17 @@
 """Market-basket analysis: frequent itemsets, pair affinity and product bundles.
 
 Baskets are the distinct products of an order, so a basket is bounded by the
-catalogue however many lines the order has. Itemsets are mined with Spark
-ML's parallel FP-growth. Pairs are counted on their own: products too rare to
-be in any frequent pair leave the baskets first, and counts are summed before
-the shuffle.
+catalogue however many lines the order has. Itemsets grow by one product a
+round, within the baskets that hold them. Pairs are counted on their own:
+products too rare to be in any frequent pair leave the baskets first. Counts
+are summed before the shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,23 +38,53 @@ def min_count(n_baskets: int, floor: int, share: float) -> int:
     return max(floor, math.ceil(share * n_baskets))
 
 
-def mine_itemsets(basket_df: DataFrame, n_baskets: int, threshold: int) -> DataFrame:
-    """All itemsets held by at least ``threshold`` baskets: ``items`` (sorted) and ``freq``."""
-    if n_baskets == 0:
-        spark = basket_df.sparkSession
-        return spark.createDataFrame([], "items array<string>, freq bigint")
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * n); half a basket
-    # below the threshold makes that ceiling exactly the threshold.
-    support = (threshold - 0.5) / n_baskets
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(basket_df)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
+def frequent_products(basket_df: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Products in at least ``threshold`` baskets (``product``, ``freq``), and the baskets without all others."""
+    held = basket_df.select("order_id", F.explode("items").alias("product"))
+    singles = held.groupBy("product").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
+    singles = storage.cut_lineage(basket_df.sparkSession, singles)
+    kept = held.join(singles, "product").groupBy("order_id").agg(F.array_sort(F.collect_list("product")).alias("items"))
+    return singles, kept
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    """Each ``itemset`` with one of the products ``after`` it added, and those that sort after that one."""
+    placed = held.where(F.size("after") > 1).select("itemset", "after", F.posexplode("after").alias("place", "product"))
+    return placed.select(
+        F.concat("itemset", F.array("product")).alias("itemset"), F.expr("slice(after, place + 2, size(after))").alias("after")
+    )
+
+
+def mine_itemsets(basket_df: DataFrame, threshold: int) -> DataFrame:
+    """All itemsets held by at least ``threshold`` baskets: ``items`` (sorted) and ``freq``.
+
+    ``held`` has a row for each frequent itemset of a basket, with the basket's
+    products that sort after it. Each round counts the itemsets one product
+    longer and drops products that make no frequent one, so later rounds see
+    only what the baskets share with frequent itemsets.
+    """
+    spark = basket_df.sparkSession
+    singles, kept = frequent_products(basket_df, threshold)
+    found = [singles.select(F.array("product").alias("items"), "freq")]
+    held = _extended(kept.select(F.array().cast("array<string>").alias("itemset"), F.col("items").alias("after")))
+    while True:
+        held = storage.cut_lineage(spark, held)
+        longer = held.select("itemset", F.explode("after").alias("product")).groupBy("itemset", "product")
+        longer = storage.cut_lineage(spark, longer.agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold))
+        if longer.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        found.append(longer.select(F.concat("itemset", F.array("product")).alias("items"), "freq"))
+        # Bounded by the share of baskets that an itemset needs, not by the number of baskets.
+        fitting = F.broadcast(longer.groupBy("itemset").agg(F.collect_set("product").alias("fitting")))
+        trimmed = held.join(fitting, "itemset").select("itemset", F.array_intersect("after", "fitting").alias("after"))
+        held = _extended(trimmed.withColumn("after", F.sort_array("after")))
 
 
 def frequent_itemsets(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Itemsets of any size in at least max(5, 0.1% of baskets), with count and support."""
     b = storage.cut_lineage(spark, baskets(lines))
     n = b.count()
-    sets = mine_itemsets(b, n, min_count(n, ITEMSET_MIN_COUNT, ITEMSET_MIN_SHARE))
+    sets = mine_itemsets(b, min_count(n, ITEMSET_MIN_COUNT, ITEMSET_MIN_SHARE))
     return sets.select(
         "items",
         F.size("items").cast("int").alias("size"),
@@ -68,10 +98,7 @@ def pair_affinity(spark: SparkSession, lines: DataFrame) -> DataFrame:
     b = storage.cut_lineage(spark, baskets(lines))
     n = b.count()
     threshold = min_count(n, PAIR_MIN_COUNT, PAIR_MIN_SHARE)
-    held = b.select("order_id", F.explode("items").alias("product"))
-    singles = held.groupBy("product").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
-    singles = storage.cut_lineage(spark, singles)
-    frequent = held.join(singles, "product").groupBy("order_id").agg(F.array_sort(F.collect_list("product")).alias("items"))
+    singles, frequent = frequent_products(b, threshold)
     # Each product meets those after it, one product at a time, so no task holds all pairs of a basket.
     first = frequent.select("items", F.posexplode("items").alias("place", "product_a"))
     pairs = (
