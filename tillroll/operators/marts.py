@@ -19,9 +19,14 @@ TOP_K = 5
 
 
 def store_product_day(fact: DataFrame) -> DataFrame:
-    """Sales and units per day, store and product: the base every daily mart derives from."""
+    """Sales and units per day, store and product: the base every daily mart derives from.
+
+    Few lines share all three keys, so they are dealt by day and store first: no
+    task then holds the groups of a whole input split.
+    """
+    lines = dated_fact(fact).select("date_id", "store_id", "product_id", "order_amount", "quantity")
     return (
-        dated_fact(fact)
+        lines.repartition("date_id", "store_id")
         .groupBy("date_id", "store_id", "product_id")
         .agg(F.sum("order_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
     )
