@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from tests.fixtures import feed, item
 from tillroll.operators import facts, marts
+from tillroll.plans import lakejobs
+from tillroll.sources import lake as lk
+from tillroll.sources import storage
 
 # Made-up orders of two days and batches; the last two give the fact nothing.
 ROWS = [
@@ -19,3 +22,15 @@ def test_sales_are_dealt_by_day_and_store_before_grouping(spark, capsys):
     marts.store_product_day(facts.build_fact(feed(spark, ROWS))).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_merging_does_not_store_the_fact_twice(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the merged fact was stored before it was written")
+
+    monkeypatch.setattr(storage, "cut_lineage", refuse)
+    table, orders = storage.new_run_folder(spark, "upsert-test"), feed(spark, ROWS)
+    for batch in (20260105, 20260106, 20260106, 20260105):
+        lakejobs.upsert_batches(spark, table, orders.where(f"batch_id = {batch}"))
+    got = {(r.order_id, r.date_id, r.batch_id, r.quantity) for r in lk.read_fact(spark, table).collect()}
+    assert got == {("A1", 20260105, 20260106, 3), ("B1", None, 20260106, 1)}

@@ -170,7 +170,9 @@ def upsert_batches(spark: SparkSession, table: str, orders: DataFrame) -> None:
 
     Only the day partitions the incoming rows touch are read, merged (latest
     batch, then larger quantity, then larger amount wins) and rewritten. The
-    merge is idempotent: merging the same rows again changes nothing.
+    merge is idempotent: merging the same rows again changes nothing. The new
+    partitions replace the old ones only once all are written, so the table can
+    be read while it is merged.
     """
     incoming = build_fact(orders)
     if storage.path_exists(spark, table):
@@ -183,7 +185,7 @@ def upsert_batches(spark: SparkSession, table: str, orders: DataFrame) -> None:
             touched = touched | F.col("date_id").isNull()
         held = lk.read_fact(spark, table).where(touched)
         incoming = held.unionByName(incoming)
-    merged = storage.cut_lineage(spark, quality.deduplicate(incoming).select(*schemas.FACT_COLUMNS))
+    merged = quality.deduplicate(incoming).select(*schemas.FACT_COLUMNS)
     (
         merged.hint("rebalance", "date_id")
         .write.mode("overwrite")
