@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.fixtures import feed, item
-from tillroll.operators import facts, marts
+from tillroll.operators import facts, forecasting, marts
 from tillroll.plans import lakejobs
 from tillroll.sources import lake as lk
 from tillroll.sources import storage
@@ -24,6 +24,15 @@ def test_sales_are_dealt_by_day_and_store_before_grouping(spark, capsys):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
 
 
+def test_demand_forecast_stores_only_the_days_of_the_history(spark, monkeypatch):
+    stored = []
+    cut = storage.cut_lineage
+    monkeypatch.setattr(storage, "cut_lineage", lambda s, df: (stored.append(df.columns), cut(s, df))[1])
+    rows = forecasting.product_demand_forecast(facts.build_fact(feed(spark, ROWS)), cutoff="2026-01-11").collect()
+    assert {(r.product_id, r.store_id, r.recent_units) for r in rows} == {("P1", "S1", 5)} and len(rows) == 4
+    assert stored == [["date_id"]]
+
+
 def test_merging_does_not_store_the_fact_twice(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("the merged fact was stored before it was written")
