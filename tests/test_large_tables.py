@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from tests.fixtures import feed, item
+from tests.fixtures import feed, item, products, stores
+from tillroll.functions.dates import date_key, order_date, order_day_key, order_time
 from tillroll.operators import facts, forecasting, marts
-from tillroll.plans import lakejobs
+from tillroll.plans import lakejobs, refresh
 from tillroll.sources import lake as lk
 from tillroll.sources import storage
 
@@ -43,3 +44,31 @@ def test_merging_does_not_store_the_fact_twice(spark, monkeypatch):
         lakejobs.upsert_batches(spark, table, orders.where(f"batch_id = {batch}"))
     got = {(r.order_id, r.date_id, r.batch_id, r.quantity) for r in lk.read_fact(spark, table).collect()}
     assert got == {("A1", 20260105, 20260106, 3), ("B1", None, 20260106, 1)}
+
+
+def test_order_days_are_parsed_once(spark, capsys):
+    facts.build_fact(feed(spark, ROWS)).explain()
+    assert capsys.readouterr().out.count("RLIKE") <= 2
+    texts = ["2026-01-05 10:00:00", "2026-01-05T10:00:00.123456", "2024-02-29 23:59:59", "0000-01-01 00:00:00", "9999-12-31 23:59:59.9"]
+    texts += ["2026-02-30 10:00:00", "2026-01-05 25:00:00", "2026-1-5 10:00:00", "2026-01-05 10:00:00\n", " 2026-01-05 10:00:00", "", None]
+    orders = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = orders.select("t", order_day_key("t").alias("key"), date_key(order_date(order_time("t"))).alias("expected")).collect()
+    assert all(r.key == r.expected for r in rows) and sum(r.key is not None for r in rows) == 5
+
+
+def test_a_load_notes_its_partitions_while_it_writes(spark):
+    lake = lk.Lake(storage.new_run_folder(spark, "load-test"))
+    parsed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    orders = feed(spark, ROWS).coalesce(1)
+    orders = orders.mapInArrow(seen, orders.schema)
+    days = refresh.load_batches_of(spark, lake, orders, [20260105, 20260106], products(spark), stores(spark))
+    assert days == {20260105}
+    # Once to see whether there are sales at all, and once to write them.
+    assert parsed.value <= 2 * len(ROWS)
+    assert lk.partition_pairs(spark, lake.fact, [20260105, 20260106]) == {(20260105, 20260105), (20260105, 20260106), (None, 20260106)}

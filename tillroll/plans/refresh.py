@@ -141,9 +141,11 @@ def load_batches_of(
     orders = orders.where(F.col("batch_id").isin(list(batches)))
     fact = facts.build_fact(orders)
     before = lk.partition_pairs(spark, lake.fact, batches)
-    now = {(r.date_id, r.batch_id) for r in fact.select("date_id", "batch_id").distinct().collect()}
-    if now:
+    now = set()
+    if not fact.isEmpty():
+        fact, written = lk.note_partitions(fact)
         lk.write_fact(fact, lake.fact)
+        now = written()
     stale = before - now
     days = {d for d, _ in before | now if d is not None}
     refresh_days(spark, lake, days, products, stores, exclude=stale, rules=rules)

@@ -17,9 +17,10 @@ Writes use dynamic partition overwrite, so a rerun replaces, never appends.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -78,6 +79,20 @@ def write_fact(fact: DataFrame, path: str) -> None:
     _dynamic_overwrite(fact.hint("rebalance", *FACT_PARTITIONS), path, FACT_PARTITIONS)
 
 
+def note_partitions(fact: DataFrame) -> tuple[DataFrame, Callable[[], set[tuple[int | None, int]]]]:
+    """``fact``, which must hold rows, and a function that tells its (date_id, batch_id) pairs once it was written.
+
+    The pairs are noted while the rows pass, so the orders are parsed only once.
+    """
+    noted = Observation()
+    pairs = F.to_json(F.collect_set(F.struct(*FACT_PARTITIONS))).alias("pairs")
+
+    def written() -> set[tuple[int | None, int]]:
+        return {(p.get("date_id"), p["batch_id"]) for p in json.loads(noted.get["pairs"])}
+
+    return fact.observe(noted, pairs), written
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The fact with ``date_id`` and ``batch_id`` restored from the folder names, without emptied partitions."""
     return spark.read.schema(schemas.FACT).parquet(path).where("quantity is not null").select(*schemas.FACT_COLUMNS)
