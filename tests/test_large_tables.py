@@ -72,3 +72,10 @@ def test_a_load_notes_its_partitions_while_it_writes(spark):
     # Once to see whether there are sales at all, and once to write them.
     assert parsed.value <= 2 * len(ROWS)
     assert lk.partition_pairs(spark, lake.fact, [20260105, 20260106]) == {(20260105, 20260105), (20260105, 20260106), (None, 20260106)}
+
+
+def test_only_ranked_products_are_joined_to_their_names(spark, capsys):
+    base = marts.store_product_day(facts.build_fact(feed(spark, ROWS)))
+    marts.named_top_products(base, products(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("WindowGroupLimit")

@@ -65,6 +65,12 @@ def top_products(sales: DataFrame, k: int = TOP_K) -> DataFrame:
     return rank_products(sales).where(F.col("rank") <= F.lit(k))
 
 
+def named_top_products(base: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top products of ``store_product_day`` with their catalogue names, joined to the few ranked rows only."""
+    top = with_product_name(top_products(base, k), products)
+    return top.select("date_id", "store_id", "product_id", "product_name", "total_sales", "rank")
+
+
 def category_sales(base: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per day, store, city and category; unknown ids keep their revenue under null."""
     if "total_sales" not in base.columns:

@@ -40,9 +40,7 @@ def write_gold(spark: SparkSession, lake: lk.Lake, fact: DataFrame, products: Da
         overall = marts.overall_sales(base)
         daily = {
             "daily_store_revenue": marts.store_revenue(base),
-            "daily_top_products": marts.top_products(marts.product_sales(base, products)).select(
-                *schemas.DAILY_TOP_PRODUCTS.fieldNames()
-            ),
+            "daily_top_products": marts.named_top_products(base, products),
             "daily_category_sales": marts.category_sales(base, products, stores),
             "daily_overall_sales": overall,
         }

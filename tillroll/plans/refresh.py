@@ -94,9 +94,7 @@ def refresh_days(
         present = {r.date_id for r in base.select("date_id").distinct().collect()}
         daily = {
             "daily_store_revenue": marts.store_revenue(base),
-            "daily_top_products": marts.top_products(marts.product_sales(base, products)).select(
-                *schemas.DAILY_TOP_PRODUCTS.fieldNames()
-            ),
+            "daily_top_products": marts.named_top_products(base, products),
             "daily_category_sales": marts.category_sales(base, products, stores),
             "daily_overall_sales": marts.overall_sales(base),
         }
