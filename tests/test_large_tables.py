@@ -74,6 +74,11 @@ def test_a_load_notes_its_partitions_while_it_writes(spark):
     assert lk.partition_pairs(spark, lake.fact, [20260105, 20260106]) == {(20260105, 20260105), (20260105, 20260106), (None, 20260106)}
 
 
+def test_days_are_written_by_as_many_tasks_after_grouping_by_day(spark, capsys):
+    storage.spread_by(marts.overall_sales(facts.build_fact(feed(spark, ROWS))), "date_id").explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_only_ranked_products_are_joined_to_their_names(spark, capsys):
     base = marts.store_product_day(facts.build_fact(feed(spark, ROWS)))
     marts.named_top_products(base, products(spark)).explain()

@@ -131,7 +131,7 @@ def write_whole(df: DataFrame, path: str) -> None:
 
 def write_file_status(status: DataFrame, path: str) -> None:
     """Write one row per day file, replacing only the landing batches it covers."""
-    _dynamic_overwrite(status.hint("rebalance", "batch_id"), path, ["batch_id"])
+    _dynamic_overwrite(storage.spread_by(status, "batch_id"), path, ["batch_id"])
 
 
 def partition_pairs(spark: SparkSession, fact_path: str, batches: Iterable[int]) -> set[tuple[int | None, int]]:
