@@ -84,3 +84,21 @@ def test_only_ranked_products_are_joined_to_their_names(spark, capsys):
     marts.named_top_products(base, products(spark)).explain()
     plan = capsys.readouterr().out
     assert plan.index("Join") < plan.index("WindowGroupLimit")
+
+
+def test_daily_marts_derive_from_a_few_rows_per_day_and_store(spark):
+    # Made-up sales of 40 products, most of them unknown to the catalogue, with ties at the cut.
+    items = [item(f"P{n}", 1, 10 * (n // 2)) for n in range(2, 42)]
+    orders = feed(spark, [("A1", s, "2026-01-05 10:00:00", items, 20260105, "a") for s in ("S1", None)])
+    base = marts.store_product_day(facts.build_fact(orders)).cache()
+    sales = marts.merged_sales(base, products(spark)).cache()
+    assert base.count() == 80 and sales.count() <= 24
+    expected = {
+        "daily_store_revenue": marts.store_revenue(base),
+        "daily_top_products": marts.named_top_products(base, products(spark)),
+        "daily_category_sales": marts.category_sales(base, products(spark), stores(spark)),
+        "daily_overall_sales": marts.overall_sales(base),
+    }
+    for name, mart in marts.daily_marts(sales, products(spark), stores(spark)).items():
+        assert mart.columns == expected[name].columns
+        assert sorted(map(str, mart.collect())) == sorted(map(str, expected[name].collect())), name

@@ -65,9 +65,38 @@ def top_products(sales: DataFrame, k: int = TOP_K) -> DataFrame:
     return rank_products(sales).where(F.col("rank") <= F.lit(k))
 
 
+def merged_sales(base: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``store_product_day`` with the products below the top ``k`` of their day and store merged by category.
+
+    Every daily mart derives from it. It holds a few rows per day and store,
+    however many lines and products were sold; only those of top products have
+    a ``rank``.
+    """
+    ranked = with_category(rank_products(base), products)
+    is_top = F.col("rank") <= F.lit(k)
+    return ranked.groupBy(
+        "date_id",
+        "store_id",
+        "category_id",
+        F.when(is_top, F.col("product_id")).alias("product_id"),
+        F.when(is_top, F.col("rank")).alias("rank"),
+    ).agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"))
+
+
+def daily_marts(sales: DataFrame, products: DataFrame, stores: DataFrame) -> dict[str, DataFrame]:
+    """The four daily marts by name, from ``merged_sales``."""
+    return {
+        "daily_store_revenue": store_revenue(sales),
+        "daily_top_products": named_top_products(sales, products),
+        "daily_category_sales": category_sales(sales, products, stores),
+        "daily_overall_sales": overall_sales(sales),
+    }
+
+
 def named_top_products(base: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top products of ``store_product_day`` with their catalogue names, joined to the few ranked rows only."""
-    top = with_product_name(top_products(base, k), products)
+    """Top products of ``store_product_day`` or ``merged_sales`` with their names, joined to the few ranked rows only."""
+    top = base.where(F.col("rank") <= F.lit(k)) if "rank" in base.columns else top_products(base, k)
+    top = with_product_name(top, products)
     return top.select("date_id", "store_id", "product_id", "product_name", "total_sales", "rank")
 
 
@@ -75,8 +104,9 @@ def category_sales(base: DataFrame, products: DataFrame, stores: DataFrame) -> D
     """Revenue per day, store, city and category; unknown ids keep their revenue under null."""
     if "total_sales" not in base.columns:
         base = store_product_day(base)
-    with_cat = with_category(base.select("date_id", "store_id", "product_id", "total_sales"), products)
-    per_category = with_cat.groupBy("date_id", "store_id", "category_id").agg(
+    if "category_id" not in base.columns:
+        base = with_category(base.select("date_id", "store_id", "product_id", "total_sales"), products)
+    per_category = base.groupBy("date_id", "store_id", "category_id").agg(
         F.sum("total_sales").alias("daily_category_sales")
     )
     return with_store(per_category, stores).select(

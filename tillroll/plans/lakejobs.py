@@ -35,19 +35,12 @@ def _new_lake(spark: SparkSession, name: str) -> lk.Lake:
 
 def write_gold(spark: SparkSession, lake: lk.Lake, fact: DataFrame, products: DataFrame, stores: DataFrame) -> None:
     """Write the four daily marts partitioned by day and the weekly mart and calendar whole, replacing earlier output."""
-    base = marts.store_product_day(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    sales = marts.merged_sales(marts.store_product_day(fact), products).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        overall = marts.overall_sales(base)
-        daily = {
-            "daily_store_revenue": marts.store_revenue(base),
-            "daily_top_products": marts.named_top_products(base, products),
-            "daily_category_sales": marts.category_sales(base, products, stores),
-            "daily_overall_sales": overall,
-        }
-        for name, mart in daily.items():
+        for name, mart in marts.daily_marts(sales, products, stores).items():
             lk.write_daily_mart(mart, lake.mart(name))
     finally:
-        base.unpersist()
+        sales.unpersist()
     refresh.write_summaries(spark, lake)
 
 

@@ -7,9 +7,9 @@ reprocessing. For a set of landing batches it:
 2. overwrites the batches' current fact partitions (dynamic overwrite),
 3. recomputes the four daily marts for every day touched before or now,
    from all loaded batches, leaving out partitions the batches no longer
-   produce, and empties mart days without sales,
+   produce, exports their CSV snapshots, and empties mart days without sales,
 4. rebuilds the weekly mart and the calendar from the one-row-per-day overall mart,
-5. re-exports the CSV snapshots of those days,
+5. empties the snapshots of days without sales,
 6. empties the stale fact partitions last, so a retry after a failure still
    finds them in step 1.
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -89,26 +90,20 @@ def refresh_days(
     fact = lk.read_fact(spark, lake.fact).where(F.col("date_id").isin(days))
     if exclude:
         fact = fact.where(_stale_filter(set(exclude)))
-    base = marts.store_product_day(rules.counted(fact, products, stores)).persist(StorageLevel.MEMORY_AND_DISK)
+    base = marts.store_product_day(rules.counted(fact, products, stores))
+    sales = marts.merged_sales(base, products).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        present = {r.date_id for r in base.select("date_id").distinct().collect()}
-        daily = {
-            "daily_store_revenue": marts.store_revenue(base),
-            "daily_top_products": marts.named_top_products(base, products),
-            "daily_category_sales": marts.category_sales(base, products, stores),
-            "daily_overall_sales": marts.overall_sales(base),
-        }
-        for name, mart in daily.items():
-            lk.write_daily_mart(mart, lake.mart(name))
+        present = {r.date_id for r in sales.select("date_id").distinct().collect()}
+        daily = marts.daily_marts(sales, products, stores)
+        writes = [partial(lk.write_daily_mart, mart, lake.mart(name)) for name, mart in daily.items()]
+        if present:
+            writes += [partial(snapshots.export_mart, daily[name], name, lake.snapshots) for name in snapshots.SNAPSHOT_LAYOUT]
+        storage.run_together(writes)
     finally:
-        base.unpersist()
+        sales.unpersist()
     emptied = set(days) - present
     storage.empty_folders(spark, [f"{lake.mart(name)}/date_id={day}" for name in schemas.DAILY_MARTS for day in emptied])
     write_summaries(spark, lake)
-    for name in snapshots.SNAPSHOT_LAYOUT:
-        mart = lk.read_mart(spark, lake.mart(name), name).where(F.col("date_id").isin(sorted(present)))
-        if present:
-            snapshots.export_mart(mart, name, lake.snapshots)
     storage.empty_folders(spark, [f"{lake.snapshots}/dt={day}" for day in emptied])
     return present
 

@@ -27,6 +27,8 @@ from tillroll import schemas
 from tillroll.sources import storage
 
 FACT_PARTITIONS = ["date_id", "batch_id"]
+#: Shares that fact rows are dealt to before writing, per shuffle partition of the session.
+WRITE_SHARES = 10
 
 
 class Lake:
@@ -74,9 +76,12 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
     The rebalance hint clusters rows of one partition into few files, and
     adaptive execution splits a partition that is too large into several
-    tasks, so a hot day cannot end up in one task.
+    tasks, so a hot day cannot end up in one task. Each of those tasks makes a
+    file in every folder it shares, so rows are dealt finely first: small
+    shares are merged again, and few folders are split with a large one.
     """
-    _dynamic_overwrite(fact.hint("rebalance", *FACT_PARTITIONS), path, FACT_PARTITIONS)
+    shares = WRITE_SHARES * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    _dynamic_overwrite(fact.hint("rebalance", shares, *FACT_PARTITIONS), path, FACT_PARTITIONS)
 
 
 def note_partitions(fact: DataFrame) -> tuple[DataFrame, Callable[[], set[tuple[int | None, int]]]]:
@@ -150,7 +155,7 @@ def empty_fact_partitions(spark: SparkSession, fact_path: str, pairs: Iterable[t
     keys = spark.createDataFrame(list(pairs), "date_id int, batch_id int")
     values = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FACT if f.name not in FACT_PARTITIONS]
     no_sales = keys.select("*", *values).select(*schemas.FACT_COLUMNS)
-    _dynamic_overwrite(storage.spread_by(no_sales, "date_id"), fact_path, FACT_PARTITIONS)
+    _dynamic_overwrite(storage.spread_by(no_sales, *FACT_PARTITIONS), fact_path, FACT_PARTITIONS)
 
 
 def mart_days(spark: SparkSession, path: str) -> set[int]:
