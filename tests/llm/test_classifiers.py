@@ -1,10 +1,13 @@
 import math
+import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from tillroll.llm import quality, toxicity
+from tillroll.llm.ngrams import present_ngrams
 
 
 def marked_documents(spark):
@@ -28,6 +31,19 @@ def test_drawing_fewer_of_a_class_does_not_raise_the_scores(spark):
     assert raised == pytest.approx(math.log(450 / 90))
 
 
+def test_training_gathers_only_ngrams_that_take_part(spark, monkeypatch):
+    """Made-up texts of random letters, so nearly all n-grams are in too few texts to tell anything."""
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(string.ascii_lowercase, k=2000)) + " grobnik" * (i % 2) for i in range(60)]
+    frame, gathered = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda self: gathered.append(to_arrow(self)) or gathered[-1])
+    model = toxicity.train(spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, toxic int"))
+    assert model.score("grobnik") > 0.5 > model.score("other words")
+    ngrams = sum(len(present_ngrams(t, model.lengths, model.bits)) for t in texts)
+    assert 0 < sum(t.nbytes for t in gathered) < ngrams * 4 / 10
+
+
 def test_odd_texts_get_a_score(spark, odd_documents):
     documents = marked_documents(spark)
     labels = documents.select("doc_id", "toxic").union(spark.createDataFrame([(None, 1), (1, None), (0, 1)], "doc_id long, toxic int"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.ngrams import present_ngrams
+from tillroll.sources import storage
 
 NGRAM_LENGTHS = (4, 5)
 HASH_BITS = 20
@@ -72,10 +73,10 @@ def train(
 ) -> ToxicityModel:
     """Fit the classifier to ``sample`` (``text``, ``toxic``), which must be bounded.
 
-    Tasks extract the n-grams; only bucket numbers reach the driver. N-grams
-    in fewer than ``min_texts`` texts, or whose log-count ratio is below
-    ``min_ratio`` either way, take no part. A sample without both classes
-    gives a model that scores every text with the share of toxic rows.
+    N-grams in fewer than ``min_texts`` texts, or whose log-count ratio is below
+    ``min_ratio`` either way, take no part. Tasks extract and count all n-grams;
+    only those that take part are gathered on the driver for each text. A sample
+    without both classes gives a model that scores every text with the share of toxic rows.
 
     If the sample has ``stands_for``, the same for all rows of a class, the intercept
     is set for the classes' shares among all labelled texts. So scores don't depend
@@ -85,30 +86,42 @@ def train(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [present_ngrams(t, lengths, bits) for t in batch.column("text").to_pylist()]
-            ngrams = pa.array([f.tobytes() for f in found], pa.binary())
+            ngrams = pa.array(found, pa.list_(pa.int32()))
             yield pa.record_batch({"toxic": batch.column("toxic"), "stands_for": batch.column("stands_for"), "ngrams": ngrams})
 
-    stands_for = F.col("stands_for") if "stands_for" in sample.columns else F.lit(1.0).alias("stands_for")
-    rows = sample.select("toxic", stands_for, "text").mapInArrow(extract, "toxic int, stands_for double, ngrams binary").toArrow()
-    y = np.array(rows.column("toxic").to_pylist(), np.float64)
-    found = [np.frombuffer(n.as_buffer(), np.int32) for n in rows.column("ngrams")]
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(size, -1, np.int32)
+        place[used] = np.arange(len(used))
+        for batch in batches:
+            ngrams = batch.column("ngrams")
+            column = place[ngrams.flatten().to_numpy()]
+            text = np.repeat(np.arange(len(batch)), ngrams.value_lengths().to_numpy())
+            ends = np.cumsum(np.bincount(text[column >= 0], minlength=len(batch)))
+            chosen = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), column[column >= 0])
+            yield pa.record_batch({"toxic": batch.column("toxic"), "stands_for": batch.column("stands_for"), "columns": chosen})
+
     size = 1 << bits
-    share = (y.sum() + 0.5) / (len(y) + 1)
-    if not 0 < y.sum() < len(y):
+    stands_for = F.col("stands_for") if "stands_for" in sample.columns else F.lit(1.0).alias("stands_for")
+    texts = sample.select("toxic", stands_for, "text").mapInArrow(extract, "toxic int, stands_for double, ngrams array<int>")
+    texts = storage.cut_lineage(sample.sparkSession, texts)
+    total, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = (toxic + 0.5) / (total + 1)
+    if not 0 < toxic < total:
         return ToxicityModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))), lengths, bits)
+    counts = texts.select("toxic", F.explode("ngrams").alias("ngram")).groupBy("ngram")
+    counts = counts.agg(F.count("*").alias("seen"), F.sum("toxic").alias("in_toxic")).where(F.col("seen") >= min_texts).toArrow()
     seen, in_toxic = np.zeros(size), np.zeros(size)
-    for ngrams, toxic in zip(found, y):
-        seen[ngrams] += 1
-        in_toxic[ngrams] += toxic
-    ratio = np.log((in_toxic + 1) / (y.sum() + 2)) - np.log((seen - in_toxic + 1) / (len(y) - y.sum() + 2))
-    used = np.flatnonzero((seen >= min_texts) & (np.abs(ratio) >= min_ratio))
-    place = np.full(size, -1, np.int32)
-    place[used] = np.arange(len(used))
-    columns = [c[c >= 0] for c in (place[ngrams] for ngrams in found)]
-    column, text = np.concatenate(columns), np.repeat(np.arange(len(y), dtype=np.int32), [len(c) for c in columns])
+    seen[counts.column("ngram").to_numpy()] = counts.column("seen").to_numpy()
+    in_toxic[counts.column("ngram").to_numpy()] = counts.column("in_toxic").to_numpy()
+    ratio = np.log((in_toxic + 1) / (toxic + 2)) - np.log((seen - in_toxic + 1) / (total - toxic + 2))
+    used = np.flatnonzero((seen >= min_texts) & (np.abs(ratio) >= min_ratio)).astype(np.int32)
+    rows = texts.mapInArrow(choose, "toxic int, stands_for double, columns array<int>").toArrow()
+    y = rows.column("toxic").to_numpy().astype(np.float64)
+    columns = rows.column("columns").combine_chunks()
+    column, text = columns.flatten().to_numpy(), np.repeat(np.arange(len(y), dtype=np.int32), columns.value_lengths().to_numpy())
     value = ratio[used].astype(np.float32)[column]
     weight, intercept = _logistic(column, text, value, y, len(used), penalty, steps)
-    each = np.array(rows.column("stands_for").to_pylist())
+    each = rows.column("stands_for").to_numpy()
     intercept += float(np.log(each[y == 1].mean() / each[y == 0].mean()))
     weights = np.zeros(size, np.float32)
     weights[used] = weight * ratio[used]
