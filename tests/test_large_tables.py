@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.fixtures import feed, item, products, stores
 from tillroll.functions.dates import date_key, order_date, order_day_key, order_time
-from tillroll.operators import facts, forecasting, marts
+from tillroll.operators import facts, forecasting, marts, quality
 from tillroll.plans import lakejobs, refresh
 from tillroll.sources import lake as lk
 from tillroll.sources import storage
@@ -102,3 +102,14 @@ def test_daily_marts_derive_from_a_few_rows_per_day_and_store(spark):
     for name, mart in marts.daily_marts(sales, products(spark), stores(spark)).items():
         assert mart.columns == expected[name].columns
         assert sorted(map(str, mart.collect())) == sorted(map(str, expected[name].collect())), name
+
+
+def test_repeats_are_sorted_only_once_and_nulls_are_values(spark, capsys):
+    # Made-up lines: one product delivered in three batches, and lines without some of their keys.
+    rows = [("A1", "S1", "P1", 20260105, b, q, 10 * q) for b, q in ((1, 9), (2, 1), (2, 3), (2, 3))]
+    rows += [(None, None, "P1", None, 1, 1, 10), (None, None, "P1", None, 3, 1, 10), (None, "S1", "P1", None, 1, 1, 10)]
+    latest = quality.deduplicate(spark.createDataFrame(rows, "order_id string, store_id string, product_id string, date_id int, batch_id int, quantity long, order_amount long"))
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+    assert sorted(map(tuple, latest.collect()), key=str) == sorted([rows[3], rows[5], rows[6]], key=str)

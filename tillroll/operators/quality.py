Deal fact rows by their key before removing repeats (verified_refresh)

Symptom: Removing repeats spilled to disk, because every task sorted all lines of its input split before the shuffle and sorted again after it.
Evidence: Event log over 8.1 million lines (39 MB of Parquet, 1.3 GB heap, 4 cores): the sort before the shuffle spilled 39 MB to disk (453 MB in memory) and held 185 MB in a task, yet removed only 5% of the rows.
Fix: Rows are dealt by order, product, store and day first, then sorted and merged once. Repeats of one line now meet after the shuffle, not partly before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1753 -> 1520 s, shuffle 5.50 -> 4.91 GB, spill 1.55 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 74 -> 22 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 6196 -> 5686 s, shuffle 32.18 -> 28.88 GB, spill 13.15 -> 0.00 GB, read 4.37 -> 4.37 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 1476 -> 606 MB; with hot keys, at 1 GB of input CPU 1453 -> 1417 s, shuffle 5.45 -> 4.92 GB, spill 1.58 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -20,11 +20,12 @@ def deduplicate(fact: DataFrame, *extra: Column) -> DataFrame:
     larger quantity, then the larger amount. Nulls are values of the grain.
     ``extra`` aggregates over the repeats follow as further columns.
 
-    A single aggregate with ``max`` of a struct: map-side partial aggregation
-    collapses repeats before the shuffle.
+    A single aggregate with ``max`` of a struct, for which Spark sorts the rows.
+    Few rows are repeats, so they are dealt by the grain first: they are sorted
+    once, and no task has to hold a whole input split.
     """
     best = F.max(F.struct("batch_id", "quantity", "order_amount")).alias("best")
-    merged = fact.groupBy(*FACT_GRAIN).agg(best, *extra)
+    merged = fact.repartition(*FACT_GRAIN).groupBy(*FACT_GRAIN).agg(best, *extra)
     return merged.select(
         "order_id",
         "store_id",
