@@ -104,6 +104,26 @@ def test_daily_marts_derive_from_a_few_rows_per_day_and_store(spark):
         assert sorted(map(str, mart.collect())) == sorted(map(str, expected[name].collect())), name
 
 
+def test_a_reload_finds_what_it_replaces_without_reading_sales(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("rows were read only to list them")
+
+    lake = lk.Lake(storage.new_run_folder(spark, "load-test"))
+    unbatched = ("N1", "S1", "2026-01-05 10:00:00", [item("P1", 1, 10)], None, "n")
+    lk.write_fact(facts.build_fact(feed(spark, [*ROWS, unbatched])), lake.fact)
+    monkeypatch.setattr(lk, "read_fact", refuse)
+    assert lk.partition_pairs(spark, lake.fact, [20260105]) == {(20260105, 20260105)}
+    assert lk.partition_pairs(spark, lake.fact, [20260106, 20260107]) == {(20260105, 20260106), (None, 20260106)}
+    lk.empty_fact_partitions(spark, lake.fact, {(None, 20260106), (20260105, 20260105)})
+    assert lk.partition_pairs(spark, lake.fact, [20260105, 20260106]) == {(20260105, 20260106)}
+    assert lk.partition_pairs(spark, lake.fact, []) == set()
+    monkeypatch.setattr(refresh, "feed_batches", refuse)
+    loaded = []
+    monkeypatch.setattr(refresh, "load_batches_of", lambda spark, lake, feed, group, *_: loaded.append(group))
+    refresh.load_in_waves(spark, lake, None, None, None, waves=2, reverse=True, batches=[1, 2, 3])
+    assert loaded == [[3], [1, 2]]
+
+
 def test_repeats_are_sorted_only_once_and_nulls_are_values(spark, capsys):
     # Made-up lines: one product delivered in three batches, and lines without some of their keys.
     rows = [("A1", "S1", "P1", 20260105, b, q, 10 * q) for b, q in ((1, 9), (2, 1), (2, 3), (2, 3))]

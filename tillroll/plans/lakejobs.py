@@ -126,8 +126,9 @@ def partition_reprocess(spark: SparkSession, source: str) -> DataFrame:
     lake = _new_lake(spark, "reprocess")
     feed = tables.order_feed(spark, source)
     products, stores = tables.products(spark, source), tables.stores(spark, source)
-    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2)
-    refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, reverse=True)
+    batches = refresh.feed_batches(feed)
+    for reverse in (False, True):
+        refresh.load_in_waves(spark, lake, feed, products, stores, waves=2, reverse=reverse, batches=batches)
     return refresh.overall_in_lake(spark, lake)
 
 

@@ -184,9 +184,12 @@ def feed_batches(feed: DataFrame) -> list[int]:
     return sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
 
 
-def load_in_waves(spark, lake, feed, products, stores, waves: int, reverse: bool = False) -> None:
-    """Load the feed batch range by batch range, in batch order (or reversed)."""
-    groups = batch_waves(feed_batches(feed), waves)
+def load_in_waves(spark, lake, feed, products, stores, waves: int, reverse: bool = False, batches: list[int] | None = None) -> None:
+    """Load the feed batch range by batch range, in batch order (or reversed).
+
+    ``batches`` are all batches of the feed; they are looked up if not given.
+    """
+    groups = batch_waves(feed_batches(feed) if batches is None else batches, waves)
     if reverse:
         groups = groups[::-1]
     for group in groups:

@@ -18,6 +18,7 @@ Writes use dynamic partition overwrite, so a rerun replaces, never appends.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +28,9 @@ from tillroll import schemas
 from tillroll.sources import storage
 
 FACT_PARTITIONS = ["date_id", "batch_id"]
+#: The folder name of rows without an order day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+PARTITION_FOLDER = re.compile(r"/date_id=([^/]+)/batch_id=([^/]+)/[^/]+$")
 #: Shares that fact rows are dealt to before writing, per shuffle partition of the session.
 WRITE_SHARES = 10
 
@@ -140,11 +144,20 @@ def write_file_status(status: DataFrame, path: str) -> None:
 
 
 def partition_pairs(spark: SparkSession, fact_path: str, batches: Iterable[int]) -> set[tuple[int | None, int]]:
-    """(date_id, batch_id) partitions of the given batches that hold sales; only those batches are read."""
+    """(date_id, batch_id) partitions of the given batches that hold sales.
+
+    They are told by their folders. Only emptied partitions have a row without a
+    quantity, and Parquet's statistics show where one is, so no sales are read.
+    """
     if not storage.path_exists(spark, fact_path):
         return set()
-    held = read_fact(spark, fact_path).where(F.col("batch_id").isin(list(batches)))
-    return {(r.date_id, r.batch_id) for r in held.select("date_id", "batch_id").distinct().collect()}
+    batches = list(batches)
+    names = {str(batch) for batch in batches}
+    stored = spark.read.schema(schemas.FACT).parquet(fact_path)
+    folders = {PARTITION_FOLDER.search(file).groups() for file in stored.inputFiles()}
+    pairs = {(None if day == NO_DAY else int(day), int(batch)) for day, batch in folders if batch in names}
+    emptied = stored.where(F.col("batch_id").isin(batches) & F.col("quantity").isNull())
+    return pairs - {(r.date_id, r.batch_id) for r in emptied.select(*FACT_PARTITIONS).distinct().collect()}
 
 
 def empty_fact_partitions(spark: SparkSession, fact_path: str, pairs: Iterable[tuple[int | None, int]]) -> None:
@@ -162,6 +175,6 @@ def mart_days(spark: SparkSession, path: str) -> set[int]:
     """Days present in a daily mart, from its folder names."""
     days = set()
     for name in storage.list_dirs(spark, path):
-        if name.startswith("date_id=") and not name.endswith("__HIVE_DEFAULT_PARTITION__"):
+        if name.startswith("date_id=") and not name.endswith(NO_DAY):
             days.add(int(name.split("=", 1)[1]))
     return days
