@@ -124,6 +124,18 @@ def test_a_reload_finds_what_it_replaces_without_reading_sales(spark, monkeypatc
     assert loaded == [[3], [1, 2]]
 
 
+def test_lines_are_dealt_for_writing_without_gathering_a_whole_split(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lk, "_dynamic_overwrite", lambda df, *_: df.explain())
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for session, shares in ((8, 80), (100, 200), (200, 200), (300, 3000)):
+            spark.conf.set("spark.sql.shuffle.partitions", session)
+            lk.write_fact(facts.build_fact(feed(spark, ROWS)), "unused")
+            assert f", {shares}), REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_repeats_are_sorted_only_once_and_nulls_are_values(spark, capsys):
     # Made-up lines: one product delivered in three batches, and lines without some of their keys.
     rows = [("A1", "S1", "P1", 20260105, b, q, 10 * q) for b, q in ((1, 9), (2, 1), (2, 3), (2, 3))]

@@ -31,7 +31,7 @@ FACT_PARTITIONS = ["date_id", "batch_id"]
 #: The folder name of rows without an order day.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_FOLDER = re.compile(r"/date_id=([^/]+)/batch_id=([^/]+)/[^/]+$")
-#: Shares that fact rows are dealt to before writing, per shuffle partition of the session.
+#: Shares that fact rows are dealt to before writing, per shuffle partition of the session, at most.
 WRITE_SHARES = 10
 
 
@@ -84,8 +84,19 @@ def write_fact(fact: DataFrame, path: str) -> None:
     file in every folder it shares, so rows are dealt finely first: small
     shares are merged again, and few folders are split with a large one.
     """
-    shares = WRITE_SHARES * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    _dynamic_overwrite(fact.hint("rebalance", shares, *FACT_PARTITIONS), path, FACT_PARTITIONS)
+    _dynamic_overwrite(fact.hint("rebalance", write_shares(fact.sparkSession), *FACT_PARTITIONS), path, FACT_PARTITIONS)
+
+
+def write_shares(spark: SparkSession) -> int:
+    """Shares to deal fact rows to: no more than Spark writes without sorting, if the session's partitions allow it.
+
+    Up to that number a task writes each row to its share at once. Beyond it, a
+    task first gathers the lines of its whole input split, and spills them.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    fine = WRITE_SHARES * partitions
+    return min(fine, unsorted) if partitions <= unsorted else fine
 
 
 def note_partitions(fact: DataFrame) -> tuple[DataFrame, Callable[[], set[tuple[int | None, int]]]]:
